@@ -268,3 +268,20 @@ def whole_corpus_training_table(
     feats = review_features(spark, data_dir)
     return training.attach_tfidf(feats, dense, names, out="features")
 
+
+
+# Reference SQL (DuckDB) for sentence splitting.  RE2's \s lacks the
+# vertical tab, so the white-space class is written out.
+
+SENTENCES_SQL = r"""
+WITH p AS (
+  SELECT reviewId,
+         list_filter(
+           list_transform(regexp_split_to_array(coalesce(reviewText, ''),
+                                                '[.!?]+(?:[ \t\n\v\f\r]+|$)'),
+                          lambda s: regexp_replace(s, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')),
+           lambda s: s <> '') AS parts
+  FROM (""" + reviews.NUMBERED_REVIEWS_SQL + r""")),
+q AS (SELECT reviewId, CASE WHEN len(parts) = 0 THEN [''] ELSE parts END AS parts FROM p)
+SELECT reviewId, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS sentence FROM q
+"""

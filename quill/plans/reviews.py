@@ -92,3 +92,89 @@ def top_author_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """N of the ratio IDF: every dump row, counted from the data."""
     return tables.review_records(spark, data_dir).agg(F.count(F.lit(1)).alias("documents"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their
+# names) stating what the jobs above return; the tests compare against it.
+
+NUMBERED_REVIEWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY src_file, src_line) - 1 AS BIGINT) AS reviewId,
+       reviewerID AS reviewerId, helpful, reviewText, overall AS stars
+FROM review_records
+"""
+
+HELPFUL_RATE_SQL = f"""
+SELECT reviewId,
+       CASE WHEN helpful IS NULL OR len(helpful) < 2 THEN NULL
+            WHEN helpful[2] = 0 THEN 0.0
+            ELSE CAST(helpful[1] AS DOUBLE) / CAST(helpful[2] AS DOUBLE) END AS helpfulRate
+FROM ({NUMBERED_REVIEWS_SQL})
+"""
+
+FEATURE_ROW_FILTER_SQL = (
+    "reviewerID IS NOT NULL AND overall IS NOT NULL AND helpful IS NOT NULL AND len(helpful) >= 2"
+)
+
+AUTHOR_COUNTS_SQL = f"""
+SELECT reviewerID AS reviewerId, count(*) AS reviews
+FROM review_records WHERE {FEATURE_ROW_FILTER_SQL}
+GROUP BY reviewerID
+"""
+
+AUTHORS_IN_BAND_SQL = f"""
+SELECT * FROM ({AUTHOR_COUNTS_SQL}) WHERE reviews BETWEEN 200 AND 10000
+"""
+
+TOP_AUTHORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY reviews DESC, reviewerId) AS INTEGER) AS rank,
+       reviewerId, reviews
+FROM ({AUTHORS_IN_BAND_SQL})
+ORDER BY reviews DESC, reviewerId
+LIMIT 100
+"""
+
+TOP_AUTHOR_REVIEWS_SQL = f"""
+SELECT n.* FROM ({NUMBERED_REVIEWS_SQL}) n
+WHERE n.reviewerId IN (SELECT reviewerId FROM ({TOP_AUTHORS_SQL}))
+  AND n.stars IS NOT NULL AND n.helpful IS NOT NULL AND len(n.helpful) >= 2
+"""
+
+TOP_AUTHOR_HELPFULNESS_SQL = f"""
+SELECT reviewerID AS reviewerId, count(*) AS reviews,
+       avg(CASE WHEN helpful[2] = 0 THEN 0.0
+                ELSE CAST(helpful[1] AS DOUBLE) / CAST(helpful[2] AS DOUBLE) END) AS avg_helpful_rate,
+       avg(CASE WHEN helpful[2] > 0 THEN 1.0 ELSE 0.0 END) AS voted_share,
+       avg(overall) AS avg_stars
+FROM review_records
+WHERE {FEATURE_ROW_FILTER_SQL}
+  AND reviewerID IN (SELECT reviewerId FROM ({TOP_AUTHORS_SQL}))
+GROUP BY reviewerID
+"""
+
+CORPUS_SIZE_SQL = "SELECT count(*) AS documents FROM review_records"
+
+VALIDATION_COUNTS_SQL = """
+WITH r AS (SELECT * FROM review_records),
+d AS (SELECT DISTINCT * FROM review_records),
+k AS (SELECT reviewerID, asin, count(*) AS n FROM d
+      WHERE reviewerID IS NOT NULL AND asin IS NOT NULL GROUP BY ALL)
+SELECT 'null_reviewer' AS check, count(*) FILTER (WHERE reviewerID IS NULL) AS failures FROM r
+UNION ALL SELECT 'null_text', count(*) FILTER (WHERE reviewText IS NULL) FROM r
+UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE overall IS NULL) FROM r
+UNION ALL SELECT 'bad_rating', count(*) FILTER (WHERE overall IS NOT NULL
+                                              AND overall NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)) FROM r
+UNION ALL SELECT 'bad_votes', count(*) FILTER (WHERE helpful IS NULL OR len(helpful) < 2) FROM r
+UNION ALL SELECT 'extra_votes', count(*) FILTER (WHERE len(helpful) > 2) FROM r
+UNION ALL SELECT 'votes_over_total', count(*) FILTER (WHERE len(helpful) >= 2
+                                                    AND helpful[1] > helpful[2]) FROM r
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM r) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'repeated_key', coalesce((SELECT sum(n) FROM k WHERE n > 1), 0)
+"""
+
+DEDUPED_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY reviewerID, asin
+                               ORDER BY src_file DESC, src_line DESC) AS rn
+  FROM review_records WHERE reviewerID IS NOT NULL)
+WHERE rn = 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
+from ..functions.text import PLACEHOLDERS
 from ..functions.text import normalize_text as normalize
 from ..operators import tfidf
 from ..operators.lookup import collect_bounded
@@ -115,3 +116,61 @@ def dense_tfidf_table(
     out = out or settings.run_dir(spark, "dense-features")
     dense.select("reviewId", *tfidf.wide_columns(dense, names)).write.mode("overwrite").parquet(out)
     return dense
+
+
+# Reference SQL (DuckDB) for the text jobs.  DuckDB's regular expressions
+# are RE2, whose \w and \b are ASCII, so "whole word" is written with \b.
+
+NORMALIZED_TEXT_SQL = r"""
+SELECT reviewId,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    lower(coalesce(reviewText, '')),
+    '\$[0-9]+', 'moneyplaceholder', 'g'),
+    '\b[0-9]+(?:st|nd|rd|th)\b', 'orderplaceholder', 'g'),
+    '\b1[0-9]{3}\b', 'yearplaceholder', 'g'),
+    '\b[0-9]+s\b', 'decadeplaceholder', 'g'),
+    '\b[0-9]+(?:yr|yrs|year|years)\b', 'yearcountplaceholder', 'g'),
+    '\b[0-9]+(?:w|wk|wks|week|weeks)\b', 'weekcountplaceholder', 'g'),
+    '\b[0-9]+(?:m|month|months)\b', 'monthscountplaceholder', 'g'),
+    '\b[0-9]+(?:d|day|days)\b', 'dayscountplaceholder', 'g'),
+    '\b[0-9]+(?:t|ton|tons|lb|pound|pounds|kg|g|gram|grams|oz)\b', 'weightplaceholder', 'g'),
+    '\b[0-9][A-z]+', 'othercountsplaceholder', 'g'),
+    '\b[0-9]+\b', 'numberplaceholder', 'g'),
+    '\W', ' ', 'g') AS text
+FROM (""" + reviews.NUMBERED_REVIEWS_SQL + ")"
+
+PLACEHOLDER_COUNTS_SQL = (
+    "WITH t AS (" + NORMALIZED_TEXT_SQL + "), w(placeholder) AS (VALUES "
+    + ", ".join(f"('{w}')" for w in PLACEHOLDERS)
+    + """)
+SELECT placeholder,
+       CAST(coalesce(sum((length(text) - length(replace(text, placeholder, ''))) // length(placeholder)), 0) AS BIGINT) AS occurrences,
+       count(*) FILTER (WHERE contains(text, placeholder)) AS reviews
+FROM w, t GROUP BY placeholder"""
+)
+
+WORD_TOKENS_SQL = (
+    "WITH t AS (SELECT reviewId, regexp_extract_all(text, '\\w+') AS toks FROM ("
+    + NORMALIZED_TEXT_SQL
+    + """)),
+e AS (SELECT reviewId, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM t)
+SELECT reviewId, pos, token FROM e
+WHERE token NOT IN (SELECT word FROM stop_words WHERE list = 'short')"""
+)
+
+TERM_COUNTS_SQL = (
+    "SELECT reviewId, token AS term, count(*) AS count FROM (" + WORD_TOKENS_SQL + ") GROUP BY ALL"
+)
+
+DOC_LENGTHS_SQL = "SELECT reviewId, count(*) AS length FROM (" + WORD_TOKENS_SQL + ") GROUP BY ALL"
+
+DOC_FREQUENCIES_SQL = "SELECT term, count(*) AS docs FROM (" + TERM_COUNTS_SQL + ") GROUP BY ALL"
+
+TFIDF_RATIO_SQL = (
+    "WITH c AS (" + TERM_COUNTS_SQL + "), l AS (SELECT reviewId, sum(count) AS doc_length FROM c GROUP BY ALL), "
+    "f AS (SELECT term, count(*) AS doc_freq FROM c GROUP BY ALL), n AS (SELECT count(*) AS n FROM review_records) "
+    """SELECT c.reviewId, c.term, c.count, CAST(l.doc_length AS BIGINT) AS doc_length, f.doc_freq,
+       (c.count / l.doc_length) * ln(n.n / (f.doc_freq + 1)) AS weight
+FROM c JOIN l USING (reviewId) JOIN f USING (term), n"""
+)
