@@ -10,7 +10,7 @@ from ..schemas import REVIEW_RECORD_FIELDS
 from .numbering import assign_ids
 
 
-def project_reviews(numbered: DataFrame) -> DataFrame:
+def project_reviews(numbered: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Keep id, author, votes, text and rating under their numbered names."""
     return numbered.select(
         F.col("reviewId").cast("bigint").alias("reviewId"),
@@ -18,19 +18,21 @@ def project_reviews(numbered: DataFrame) -> DataFrame:
         F.col("helpful"),
         F.col("reviewText"),
         F.col("overall").alias("stars"),
+        *(carry or []),
     )
 
 
-def number_reviews(records: DataFrame) -> DataFrame:
+def number_reviews(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Number every dump row in dump order, then project the five fields.
 
     Ids are assigned before any filter, so they are the same whichever
-    later step reads them.
+    later step reads them.  ``carry`` names extra columns (already computed
+    from each row, such as scores) that ride along.
     """
     slim = records.select(
-        "reviewerID", "helpful", "reviewText", "overall", "src_file", "src_line"
+        "reviewerID", "helpful", "reviewText", "overall", "src_file", "src_line", *(carry or [])
     )
-    return project_reviews(assign_ids(slim))
+    return project_reviews(assign_ids(slim), carry)
 
 
 def helpful_rates(numbered: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..functions.sentences import split_sentences
+from ..functions.sentences import at_least_one, sentence_pieces
 from ..functions.sentiment import (
     TOKEN_PATTERN,
     Lexicon,
@@ -30,6 +30,7 @@ from ..functions.text import lower_one_to_one
 from ..functions.votes import has_vote_pair, helpful_rate
 from ..schemas import FEATURE_COLUMNS
 from .lookup import collect_bounded
+from .partitioning import spread
 
 SENTIMENT_COLUMNS = [
     "min_polarity",
@@ -71,8 +72,9 @@ def sentences(numbered: DataFrame, text: str = "reviewText", key: str = "reviewI
     """One row per kept sentence (reviewId, pos, sentence), in text order.
 
     A review without a kept sentence gives one row (pos 0, '')."""
-    return numbered.select(
-        key, F.posexplode(split_sentences(F.col(text))).alias("pos", "sentence")
+    staged = numbered.select(key, sentence_pieces(F.col(text)).alias("_pieces"))
+    return staged.select(
+        key, F.posexplode(at_least_one(F.col("_pieces"))).alias("pos", "sentence")
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -210,27 +212,35 @@ def _sentiment_columns(summary: str, compat: bool) -> list[Column]:
 
 def with_sentiment(
     df: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | Lexicon,
     text: str = "reviewText",
-    key: str = "reviewId",
+    key: str | None = "reviewId",
     compat: bool = False,
     tol: float = settings.POLARITY_TOLERANCE,
     limit: int = settings.LITERAL_LOOKUP_LIMIT,
 ) -> DataFrame:
     """Append the eight sentiment statistics of ``text`` to each row.
 
-    ``key`` must be unique; it is only used by the joined plan.
+    With an embeddable lexicon every row is scored in place (a narrow map
+    stage).  Otherwise the joined plan is used, which needs a unique ``key``.
     """
-    lex = load_lexicon(lexicon, limit)
+    lex = lexicon if isinstance(lexicon, Lexicon) else load_lexicon(lexicon, limit)
     if lex is None:
+        if key is None:
+            raise ValueError("the lexicon is too large to embed; give a unique key column")
         return _with_sentiment_joined(df, merge_lexicon(lexicon), text, key, compat, tol)
     staged = df.withColumn(
         "_sent_tokens",
-        F.transform(split_sentences(F.col(text)), sentence_tokens),
+        F.transform(sentence_pieces(F.col(text)), sentence_tokens),
     ).withColumn(
         "_scores", F.transform(F.col("_sent_tokens"), lambda toks: score_tokens(toks, lex))
     )
-    summarised = staged.withColumn("_summary", _summary(F.col("_scores"), tol))
+    # A text without a kept sentence scores as the one empty sentence (0, 0).
+    zero = F.struct(F.lit(0.0).alias("polarity"), F.lit(0.0).alias("subjectivity"))
+    scores = F.when(F.size("_scores") == 0, F.array(zero)).otherwise(F.col("_scores"))
+    summarised = staged.withColumn("_scores", scores).withColumn(
+        "_summary", _summary(F.col("_scores"), tol)
+    )
     return summarised.select(
         *[F.col(c) for c in df.columns], *_sentiment_columns("_summary", compat)
     )
@@ -260,6 +270,34 @@ def is_feature_eligible() -> Column:
     )
 
 
+def review_features_from_records(records: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The feature rows straight from dump records.
+
+    With an embeddable lexicon the text is scored right after the scan, in
+    as many tasks as the scan has splits, and only the eight statistics (not
+    the text) travel through the numbering shuffle.  Otherwise the records
+    are numbered first and scored with the joined plan.
+    """
+    from .records import number_reviews
+
+    lex = load_lexicon(lexicon)
+    if lex is None:
+        return review_features(number_reviews(records), lexicon)
+    slim = spread(
+        records.select("reviewerID", "helpful", "reviewText", "overall", "src_file", "src_line")
+    )
+    scored = with_sentiment(slim, lex, key=None)
+    numbered = number_reviews(scored, carry=SENTIMENT_COLUMNS)
+    eligible = numbered.where(is_feature_eligible())
+    return eligible.select(
+        "reviewId",
+        "reviewerId",
+        helpful_rate(F.col("helpful")).alias("helpfulRate"),
+        F.col("stars").cast("int").alias("stars"),
+        *SENTIMENT_COLUMNS,
+    ).select(*FEATURE_COLUMNS)
+
+
 def review_features(
     numbered: DataFrame, lexicon: DataFrame, compat: bool = False
 ) -> DataFrame:

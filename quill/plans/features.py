@@ -38,7 +38,9 @@ def extreme_polarity_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.review_features(reviews.numbered(spark, data_dir), tables.lexicon(spark, data_dir))
+    return sentiment.review_features_from_records(
+        tables.review_records(spark, data_dir), tables.lexicon(spark, data_dir)
+    )
 
 
 def extract_review_features(
@@ -56,7 +58,7 @@ def extract_review_features(
     """
     base = out or settings.run_dir(spark, "features")
     numbered = reviews.numbered(spark, data_dir)
-    feats = sentiment.review_features(numbered, tables.lexicon(spark, data_dir))
+    feats = review_features(spark, data_dir)
     jsonl.write_jsonl(feats, base)
     if publish:
         spark.read.text(base).write.mode("overwrite").text(publish)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..functions.text import PLACEHOLDERS
 from ..functions.text import normalize_text as normalize
-from ..operators import tfidf
+from ..operators import records, tfidf
+from ..operators.partitioning import spread
 from ..operators.lookup import collect_bounded
 from ..operators.text_stats import placeholder_counts as count_placeholders
 from ..sources import sparse, tables
@@ -20,12 +21,16 @@ def normalized(numbered: DataFrame) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalized(reviews.numbered(spark, data_dir))
+    """(reviewId, normalised text) for every dump row.  The text is
+    normalised right after the scan and carried through the numbering."""
+    recs = spread(tables.review_records(spark, data_dir))
+    with_text = recs.withColumn("text", normalize(F.col("reviewText")))
+    return records.number_reviews(with_text, carry=["text"]).select("reviewId", "text")
 
 
 def placeholder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting needs no ids: normalise the text column straight from the scan.
-    recs = tables.review_records(spark, data_dir)
+    recs = spread(tables.review_records(spark, data_dir).select("reviewText"))
     return count_placeholders(recs.select(normalize(F.col("reviewText")).alias("text")))
 
 
