@@ -25,7 +25,8 @@ MAX_FEATURES = 100
 SPLIT_SEED = 42
 SPLIT_CUTOFF = "b333"
 
-# Extreme-polarity fold tolerance (written 10E-6 in the original scripts).
+# Extreme-polarity fold tolerance: a sentence replaces the running value only
+# when its magnitude is larger by more than this.
 POLARITY_TOLERANCE = 1e-5
 
 # Largest lookup table (lexicon words, stop words, selected features) that

@@ -11,8 +11,8 @@ def read_jsonl(
 ) -> DataFrame:
     """Scan JSON lines with a declared schema.
 
-    ``FAILFAST`` makes a malformed line abort the read, as the original
-    line-by-line loader did.  No schema inference pass is made.
+    ``FAILFAST`` makes a malformed line abort the read rather than
+    silently producing a row of NULLs.  No schema inference pass is made.
     """
     return spark.read.schema(schema).option("mode", mode).json(path)
 
