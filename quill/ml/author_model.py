@@ -57,9 +57,8 @@ def tfidf_values(corpus: DataFrame, long_stops: DataFrame, vocab: Vocabulary) ->
     docs = corpus.select(F.col("reviewid").alias("reviewId"), "text")
     toks = tfidf.tokens(docs, long_stops, min_len=2)
     weights = tfidf.tfidf_smooth(docs, toks, vocab.idf())
-    names = vocab.names()
-    values = F.array(*[F.col("weights")[n] for n in names]) if names else F.array().cast("array<double>")
-    return weights.select(F.col("reviewId").alias("reviewid"), values.alias("_tfidf"))
+    # The weights map holds every vocabulary name in name order.
+    return weights.select(F.col("reviewId").alias("reviewid"), F.map_values("weights").alias("_tfidf"))
 
 
 def assemble(rows: DataFrame, tfidf_rows: DataFrame | None) -> DataFrame:

@@ -265,17 +265,28 @@ def tfidf_smooth(
         key, "term", (F.col("count") * F.col("idf")).alias("raw")
     )
     per_doc = raw.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "raw"))).alias("_raw"),
+        F.collect_list(F.struct(feature_name(F.col("term")).alias("k"), "raw")).alias("_raw"),
         F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"),
     )
-    full = docs.select(key).join(per_doc, key, "left")
-    names = F.array(*[F.lit(t) for t in vocab_terms]) if vocab_terms else F.array().cast("array<string>")
-    m = F.col("_raw")
     norm = F.col("_norm")
-
-    def entry(t: Column) -> Column:
-        v = F.coalesce(F.try_element_at(m, t), F.lit(0.0))
-        value = F.when(norm.isNull() | (norm == 0), F.lit(0.0)).otherwise(v / norm)
-        return F.struct(feature_name(t).alias("key"), value.alias("value"))
-
-    return full.select(key, F.map_from_entries(F.transform(names, entry)).alias("weights"))
+    present = F.map_from_entries(
+        F.transform(
+            F.col("_raw"),
+            lambda e: F.struct(
+                e.getField("k"),
+                F.when(norm == 0, F.lit(0.0)).otherwise(e.getField("raw") / norm),
+            ),
+        )
+    )
+    full = docs.select(key).join(per_doc.select(key, present.alias("_present")), key, "left")
+    # Every vocabulary name, in name order, with the document's value or 0.0.
+    # map_zip_with merges the two maps by hashing, once per document.
+    names = [FEATURE_PREFIX + t for t in vocab_terms]
+    if not names:
+        return full.select(key, F.create_map().cast("map<string,double>").alias("weights"))
+    zeros = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(0.0) for _ in names]))
+    empty = F.create_map().cast("map<string,double>")
+    merged = F.map_zip_with(
+        zeros, F.coalesce(F.col("_present"), empty), lambda k, zero, v: F.coalesce(v, zero)
+    )
+    return full.select(key, merged.alias("weights"))

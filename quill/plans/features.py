@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from .. import settings
 from ..functions.text import normalize_text as normalize
-from ..operators import authors, constraints, sentiment, tfidf, training
+from ..functions.votes import helpful_rate
+from ..operators import authors, constraints, records, sentiment, tfidf, training
+from ..operators.partitioning import spread
 from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables
 from . import reviews
@@ -85,10 +87,42 @@ def load_feature_table(
     return tables.load_table(spark, table)
 
 
+def selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen authors' feature rows with their normalised ``text``.
+
+    One pass: rows are flagged against the broadcast top authors, only
+    chosen rows keep their text, which is scored and normalised in place
+    right after the scan; then every row is numbered and the chosen ones
+    are kept.  The result is bounded by k * hi rows.
+    """
+    lexicon = tables.lexicon(spark, data_dir)
+    lex = sentiment.load_lexicon(lexicon)
+    if lex is None:
+        chosen = reviews.top_author_reviews(spark, data_dir)
+        feats = sentiment.review_features(chosen, lexicon)
+        return feats.join(selected_corpus_of(chosen), "reviewId")
+    flagged = spread(reviews.chosen_flagged(spark, data_dir)).withColumn(
+        "reviewText", F.when(F.col("_chosen"), F.col("reviewText"))
+    )
+    scored = sentiment.with_sentiment(flagged, lex, key=None).withColumn(
+        "text", F.when(F.col("_chosen"), normalize(F.col("reviewText")))
+    )
+    numbered = records.number_reviews(
+        scored, carry=["_chosen", "text", *sentiment.SENTIMENT_COLUMNS]
+    ).where(F.col("_chosen"))
+    return numbered.select(
+        "reviewId",
+        "reviewerId",
+        helpful_rate(F.col("helpful")).alias("helpfulRate"),
+        F.col("stars").cast("int").alias("stars"),
+        *sentiment.SENTIMENT_COLUMNS,
+        "text",
+    )
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of the chosen authors (bounded by k * hi rows)."""
-    feats = review_features(spark, data_dir)
-    return authors.keep_top_authors(feats, reviews.top_authors(spark, data_dir))
+    return selected_rows(spark, data_dir).select(*FEATURE_COLUMNS)
 
 
 def select_top_author_features(
@@ -223,11 +257,9 @@ def author_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Selected feature rows (lower-case names) with the TF-IDF map fitted
     on all selected rows, and the TF-IDF names in order."""
-    chosen = selected_features(spark, data_dir).persist()
-    texts = authors.keep_top_authors(
-        reviews.feature_rows(spark, data_dir), reviews.top_authors(spark, data_dir)
-    )
-    corpus = selected_corpus_of(texts).persist()
+    rows = selected_rows(spark, data_dir).persist()
+    chosen = rows.select(*FEATURE_COLUMNS)
+    corpus = rows.select("reviewId", "text")
     long = tables.stop_words(spark, data_dir, "long")
     model = fit_smooth(corpus, long)
     weights = apply_smooth(corpus, long, model)

@@ -9,31 +9,21 @@ from .. import settings
 from ..functions.text import normalize_text
 from ..functions.votes import helpful_rate
 from ..ml.author_model import AuthorModel, train
-from ..operators import authors, metrics, sentiment
+from ..operators import metrics, sentiment
 from ..operators.training import split_label
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
-from . import reviews
+from . import features
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen authors' reviews with label, predictors, normalised text
     and split.  Bounded by k * hi rows, so it is persisted for reuse."""
-    chosen = authors.keep_top_authors(
-        reviews.feature_rows(spark, data_dir), reviews.top_authors(spark, data_dir)
-    )
-    base = chosen.select(
-        "reviewId",
-        "reviewerId",
-        helpful_rate(F.col("helpful")).alias("helpfulRate"),
-        F.col("stars").cast("int").alias("stars"),
-        "reviewText",
-    )
-    scored = sentiment.with_sentiment(base, tables.lexicon(spark, data_dir))
-    return scored.select(
+    rows = features.selected_rows(spark, data_dir)
+    return rows.select(
         *[F.col(c).alias(c.lower()) for c in FEATURE_COLUMNS],
         F.col("reviewerId").alias("label"),
-        normalize_text(F.col("reviewText")).alias("text"),
+        "text",
         split_label(F.col("reviewId")).alias("split"),
     ).persist()
 

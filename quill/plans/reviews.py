@@ -79,9 +79,32 @@ def top_authors(
     return authors.top_authors(author_counts(spark, data_dir), k, lo, hi)
 
 
+def chosen_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump rows with ``_chosen``: the row is a feature row of a chosen author.
+
+    The chosen authors (at most k rows) are broadcast, so flagging is a map
+    stage.  Callers null the heavy columns of rows that are not chosen
+    before numbering, so the numbering shuffle carries text only for the
+    chosen authors' rows.
+    """
+    recs = tables.review_records(spark, data_dir)
+    top = top_authors(spark, data_dir).select(
+        F.col("reviewerId").alias("reviewerID"), F.lit(True).alias("_top")
+    )
+    flagged = recs.join(F.broadcast(top), "reviewerID", "left")
+    eligible = (
+        F.col("overall").isNotNull() & F.col("helpful").isNotNull() & (F.size("helpful") >= 2)
+    )
+    return flagged.withColumn("_chosen", F.coalesce(F.col("_top"), F.lit(False)) & eligible).drop("_top")
+
+
 def top_author_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered reviews of the chosen authors, before any text is scored."""
-    return authors.keep_top_authors(feature_rows(spark, data_dir), top_authors(spark, data_dir))
+    flagged = chosen_flagged(spark, data_dir).withColumn(
+        "reviewText", F.when(F.col("_chosen"), F.col("reviewText"))
+    )
+    numbered = records.number_reviews(flagged, carry=["_chosen"])
+    return numbered.where(F.col("_chosen")).drop("_chosen")
 
 
 def top_author_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
