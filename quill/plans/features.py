@@ -319,3 +319,30 @@ WITH p AS (
 q AS (SELECT reviewId, CASE WHEN len(parts) = 0 THEN [''] ELSE parts END AS parts FROM p)
 SELECT reviewId, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS sentence FROM q
 """
+
+
+def author_style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chosen author and review year: reviews, mean polarity, mean
+    subjectivity, mean helpful rate and mean stars.
+
+    Shows whether an author's style is stable enough to attribute older
+    reviews.  No ids are needed, so the chosen rows are scored in place and
+    grouped by (author, year) with partial aggregation: no numbering
+    shuffle.  Rows without a review day are left out.
+    """
+    flagged = reviews.chosen_flagged(spark, data_dir).where(
+        F.col("_chosen") & F.col("unixReviewTime").isNotNull()
+    )
+    scored = sentiment.with_sentiment(
+        spread(flagged.select("reviewerID", "helpful", "overall", "unixReviewTime", "reviewText")),
+        tables.lexicon(spark, data_dir),
+        key=None,
+    )
+    year = F.year(F.to_timestamp(F.from_unixtime(F.col("unixReviewTime")))).cast("int")
+    return scored.groupBy(F.col("reviewerID").alias("reviewerId"), year.alias("year")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("avg_polarity").alias("mean_polarity"),
+        F.avg("avg_subjectivity").alias("mean_subjectivity"),
+        F.avg(helpful_rate(F.col("helpful"))).alias("mean_helpful_rate"),
+        F.avg("overall").alias("mean_stars"),
+    )

@@ -103,3 +103,20 @@ def test_no_python_udf_in_feature_plan(spark, sf001):
 
     plan = features.review_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_style_drift_counts_match_selection(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quill.plans import features, reviews
+
+    drift = features.author_style_drift(spark, sf001)
+    per_author = {r.reviewerId: r.n for r in drift.groupBy("reviewerId").agg(F.sum("reviews").alias("n")).collect()}
+    dated = (
+        reviews.chosen_flagged(spark, sf001)
+        .where(F.col("_chosen") & F.col("unixReviewTime").isNotNull())
+        .groupBy("reviewerID")
+        .count()
+        .collect()
+    )
+    assert per_author == {r.reviewerID: r["count"] for r in dated}
