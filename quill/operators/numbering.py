@@ -8,8 +8,10 @@ sizes), ids are made from two pieces that Spark computes in parallel:
 * the row's position inside its file: ``row_number()`` over a window
   partitioned by file.  A file holds a bounded number of lines, so no
   window partition grows with the data;
-* the file's offset: a running sum over the per-file row counts, a table
-  with one row per dump file.
+* the file's offset: a prefix sum over the per-file row counts, a table
+  with one row per dump file.  It is range-partitioned by file name and
+  summed in two levels (inside each range, then over the ranges), so no
+  single task holds the whole file list.
 
 Both depend only on the data, so a recomputed partition (for example after
 losing an executor) gets the same ids.  Identical copies of a line share a
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..settings import shared_dir
+
 
 def assign_ids(
     df: DataFrame,
@@ -32,15 +36,45 @@ def assign_ids(
     in_file = Window.partitionBy(file_col).orderBy(line_col)
     local = df.withColumn("_pos_in_file", F.row_number().over(in_file) - 1)
 
-    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per file: the running total is cheap, and the result is
-    # small enough for adaptive execution to broadcast it back.
-    by_name = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        file_col, F.coalesce(F.sum("_rows").over(by_name), F.lit(0)).alias("_offset")
-    )
+    offsets = file_offsets(df, file_col)
     return (
         local.join(offsets, file_col, "inner")
         .withColumn(id_col, (F.col("_offset") + F.col("_pos_in_file")).cast("bigint"))
         .drop("_offset", "_pos_in_file")
     )
+
+
+def file_offsets(df: DataFrame, file_col: str = "src_file", ranges: int | None = None) -> DataFrame:
+    """(file, _offset): the number of rows in all files that sort before it.
+
+    The per-file counts are range-partitioned by file name and checkpointed
+    to the shared checkpoint folder, which pins the range each file falls
+    in (range bounds come from sampling, which is not reproducible on a
+    recompute).  A running sum inside each range plus the total of all
+    earlier ranges gives the offset.  Only one row per range reaches the
+    second level.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_file = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = (
+        per_file.repartitionByRange(ranges, file_col)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before_in_range = Window.partitionBy("_range").orderBy(file_col).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.select(
+        file_col, "_range", F.coalesce(F.sum("_rows").over(before_in_range), F.lit(0)).alias("_local")
+    )
+    totals = ranged.groupBy("_range").agg(F.sum("_rows").alias("_total"))
+    # One row per range: a bounded, single-partition running sum.
+    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    range_offsets = totals.select(
+        "_range", F.coalesce(F.sum("_total").over(before_range), F.lit(0)).alias("_base")
+    )
+    return local.join(F.broadcast(range_offsets), "_range").select(
+        file_col, (F.col("_base") + F.col("_local")).alias("_offset")
+    )

@@ -74,12 +74,17 @@ VALIDATION_CHECKS = [
 ]
 
 
-def validate_records(records: DataFrame) -> DataFrame:
+def validate_records(
+    records: DataFrame, position: tuple[str, ...] | None = ("src_file", "src_line")
+) -> DataFrame:
     """Count rows failing each rule the feature table and selection rely on.
 
     Seven rules are row-local and share one aggregation pass.  The two
-    duplicate rules group identical rows first (partial aggregation keeps
-    that shuffle to distinct rows), then group the distinct rows by key.
+    duplicate rules need the distinct rows.  In the dump, rows at the same
+    ``position`` (file, line) are copies of one line, so distinct rows are
+    found by grouping on the position alone: the shuffle carries two small
+    keys and the (reviewerID, asin) pair, never the review text.  With
+    ``position=None`` rows are compared on every column instead.
     """
     h = F.col("helpful")
     size = F.size(h)
@@ -97,7 +102,16 @@ def validate_records(records: DataFrame) -> DataFrame:
         ).alias("votes_over_total"),
     )
 
-    distinct_rows = records.groupBy(*REVIEW_RECORD_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    if position is None:
+        distinct_rows = records.groupBy(*REVIEW_RECORD_FIELDS).agg(
+            F.count(F.lit(1)).alias("_copies")
+        )
+    else:
+        distinct_rows = records.groupBy(*position).agg(
+            F.count(F.lit(1)).alias("_copies"),
+            F.first("reviewerID").alias("reviewerID"),
+            F.first("asin").alias("asin"),
+        )
     repeated_row = distinct_rows.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row")
     )

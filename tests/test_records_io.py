@@ -158,3 +158,21 @@ def test_feature_file_loads_without_rejects(spark, sf0001):
     table = features.load_feature_table(spark, sf0001, feature_file=d + "/features", table=d + "/table")
     assert sorted(table.collect()) == sorted(feats.collect())
     assert spark.read.parquet(d + "/table-violations").count() == 0
+
+
+def test_validation_by_position_equals_full_comparison(spark, odd):
+    recs = spark.read.parquet(f"{odd}/review_records.parquet")
+    by_position = sorted(records.validate_records(recs).collect())
+    by_columns = sorted(records.validate_records(recs, position=None).collect())
+    assert by_position == by_columns
+
+
+def test_ids_across_many_files_in_any_order(spark):
+    import random
+
+    rows = [(f"f{f:04d}.json", line) for f in range(300) for line in range(1, f % 7 + 2)]
+    random.Random(1).shuffle(rows)
+    df = spark.createDataFrame(rows, "src_file string, src_line bigint").repartition(13)
+    out = sorted(numbering.assign_ids(df).collect(), key=lambda r: r.reviewId)
+    assert [r.reviewId for r in out] == list(range(len(rows)))
+    assert [(r.src_file, r.src_line) for r in out] == sorted(rows)
