@@ -16,6 +16,7 @@ from ..operators.partitioning import spread
 from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables
 from . import reviews
+from . import text as text_jobs
 from .text import selected_feature_names, sparse_vectors
 
 
@@ -346,3 +347,58 @@ def author_style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(helpful_rate(F.col("helpful"))).alias("mean_helpful_rate"),
         F.avg("overall").alias("mean_stars"),
     )
+
+SELECTED_CORPUS_SQL = (
+    "SELECT t.reviewId, t.text FROM (" + text_jobs.NORMALIZED_TEXT_SQL + ") t "
+    "WHERE t.reviewId IN (SELECT reviewId FROM (" + reviews.TOP_AUTHOR_REVIEWS_SQL + "))"
+)
+
+VECTOR_TOKENS_SQL = (
+    "WITH t AS (SELECT reviewId, regexp_extract_all(text, '\\w{2,}') AS toks FROM ("
+    + SELECTED_CORPUS_SQL
+    + """)),
+e AS (SELECT reviewId, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM t)
+SELECT reviewId, pos, token FROM e
+WHERE token NOT IN (SELECT word FROM stop_words WHERE list = 'long')"""
+)
+
+VOCABULARY_SQL = (
+    "WITH s AS (SELECT token AS term, count(*) AS occurrences, count(DISTINCT reviewId) AS documents FROM ("
+    + VECTOR_TOKENS_SQL
+    + """) GROUP BY token)
+SELECT term, CAST(row_number() OVER (ORDER BY occurrences DESC, term) AS INTEGER) AS rank,
+       occurrences, documents
+FROM s ORDER BY occurrences DESC, term LIMIT 100"""
+)
+
+SMOOTH_TFIDF_SQL = (
+    "WITH c AS (" + SELECTED_CORPUS_SQL + "), n AS (SELECT count(*) AS n FROM c), "
+    "v AS (" + VOCABULARY_SQL + "), "
+    "cnt AS (SELECT reviewId, token AS term, count(*) AS k FROM (" + VECTOR_TOKENS_SQL + ") "
+    """WHERE token IN (SELECT term FROM v) GROUP BY ALL),
+raw AS (SELECT cnt.reviewId, cnt.term,
+               cnt.k * (ln((1 + n.n) / (1 + v.documents)) + 1) AS raw
+        FROM cnt JOIN v USING (term), n),
+nrm AS (SELECT reviewId, sqrt(sum(raw * raw)) AS nrm FROM raw GROUP BY ALL),
+grid AS (SELECT c.reviewId, v.term FROM c, v)
+SELECT g.reviewId,
+       map_from_entries(list({'k': 'tfidf_' || g.term,
+                              'v': coalesce(r.raw / nrm.nrm, 0.0)})) AS weights
+FROM grid g
+LEFT JOIN raw r ON r.reviewId = g.reviewId AND r.term = g.term
+LEFT JOIN nrm ON nrm.reviewId = g.reviewId
+GROUP BY g.reviewId"""
+)
+
+TRAIN_TEST_SPLIT_SQL = (
+    "SELECT reviewId AS reviewid, CASE WHEN substr(md5('42:' || CAST(reviewId AS VARCHAR)), 1, 4) < 'b333' "
+    "THEN 'train' ELSE 'test' END AS split FROM (" + reviews.TOP_AUTHOR_REVIEWS_SQL + ")"
+)
+
+CLASS_DISTRIBUTION_SQL = (
+    "SELECT s.split, t.reviewerId AS reviewerid, count(*) AS rows FROM ("
+    + reviews.TOP_AUTHOR_REVIEWS_SQL
+    + ") t JOIN ("
+    + TRAIN_TEST_SPLIT_SQL
+    + ") s ON s.reviewid = t.reviewId GROUP BY ALL"
+)
