@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import sketches
 from ..operators.tfidf import kept_tokens
 from ..sources import tables
-from .text import normalize_text
+from .text import scan_texts
 
 
 def approx_author_counts(spark: SparkSession, data_dir: str, s: float = 0.001) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_document_frequencies(spark: SparkSession, data_dir: str, s: float = 0
     """Frequent terms of the whole corpus: each review contributes its
     distinct kept terms once; reviews without terms still count in N."""
     short = tables.stop_words(spark, data_dir, "short")
-    docs = normalize_text(spark, data_dir)
+    docs = scan_texts(spark, data_dir)
     arr = kept_tokens(F.col("text"), short)
     if arr is None:
         raise ValueError("stop-word list too large to embed")

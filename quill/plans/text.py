@@ -30,8 +30,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placeholder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting needs no ids: normalise the text column straight from the scan.
-    recs = spread(tables.review_records(spark, data_dir).select("reviewText"))
-    return count_placeholders(recs.select(normalize(F.col("reviewText")).alias("text")))
+    return count_placeholders(scan_texts(spark, data_dir))
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,23 @@ def doc_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.doc_lengths(word_tokens(spark, data_dir))
 
 
+def scan_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised text of every dump row, without ids: for corpus-wide
+    statistics that never name a review, which so skip the numbering
+    shuffle.  Each row is one review; copies count separately."""
+    recs = spread(tables.review_records(spark, data_dir).select("reviewText"))
+    return recs.select(normalize(F.col("reviewText")).alias("text"))
+
+
 def doc_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.doc_frequencies(term_counts(spark, data_dir))
+    """Reviews per term: each review's distinct kept terms, made inside the
+    row, then one count by term with map-side partial aggregation."""
+    short = tables.stop_words(spark, data_dir, "short")
+    arr = tfidf.kept_tokens(F.col("text"), short)
+    if arr is None:
+        return tfidf.doc_frequencies(term_counts(spark, data_dir))
+    terms = scan_texts(spark, data_dir).select(F.explode(F.array_distinct(arr)).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
 
 
 def corpus_documents(spark: SparkSession, data_dir: str) -> int:
