@@ -270,6 +270,46 @@ def is_feature_eligible() -> Column:
     )
 
 
+def scored_numbered(records: DataFrame, lex: Lexicon) -> DataFrame:
+    """Every dump row numbered, with its sentiment statistics and the
+    feature-eligibility flag ``_eligible``.  Text is scored right after the
+    scan and kept only on ineligible rows (the rejects), so the numbering
+    shuffle carries the eight statistics instead of the text."""
+    from .records import number_reviews
+
+    slim = spread(
+        records.select("reviewerID", "helpful", "reviewText", "overall", "src_file", "src_line")
+    )
+    scored = with_sentiment(slim, lex, key=None)
+    eligible = (
+        F.col("reviewerID").isNotNull()
+        & F.col("overall").isNotNull()
+        & has_vote_pair(F.col("helpful"))
+    )
+    flagged = scored.withColumn("_eligible", eligible).withColumn(
+        "reviewText", F.when(~F.col("_eligible"), F.col("reviewText"))
+    )
+    return number_reviews(flagged, carry=["_eligible", *SENTIMENT_COLUMNS])
+
+
+def features_of_scored(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("_eligible")).select(
+        "reviewId",
+        "reviewerId",
+        helpful_rate(F.col("helpful")).alias("helpfulRate"),
+        F.col("stars").cast("int").alias("stars"),
+        *SENTIMENT_COLUMNS,
+    ).select(*FEATURE_COLUMNS)
+
+
+def rejects_of_scored(numbered: DataFrame) -> DataFrame:
+    return rejected_reviews(
+        numbered.where(~F.col("_eligible")).select(
+            "reviewId", "reviewerId", "helpful", "reviewText", "stars"
+        )
+    )
+
+
 def review_features_from_records(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The feature rows straight from dump records.
 
@@ -283,19 +323,7 @@ def review_features_from_records(records: DataFrame, lexicon: DataFrame) -> Data
     lex = load_lexicon(lexicon)
     if lex is None:
         return review_features(number_reviews(records), lexicon)
-    slim = spread(
-        records.select("reviewerID", "helpful", "reviewText", "overall", "src_file", "src_line")
-    )
-    scored = with_sentiment(slim, lex, key=None)
-    numbered = number_reviews(scored, carry=SENTIMENT_COLUMNS)
-    eligible = numbered.where(is_feature_eligible())
-    return eligible.select(
-        "reviewId",
-        "reviewerId",
-        helpful_rate(F.col("helpful")).alias("helpfulRate"),
-        F.col("stars").cast("int").alias("stars"),
-        *SENTIMENT_COLUMNS,
-    ).select(*FEATURE_COLUMNS)
+    return features_of_scored(scored_numbered(records, lex))
 
 
 def review_features(

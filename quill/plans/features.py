@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,26 @@ def extract_review_features(
     a feature row go to ``rejects``.  Returns the feature file read back.
     """
     base = out or settings.run_dir(spark, "features")
-    numbered = reviews.numbered(spark, data_dir)
-    feats = review_features(spark, data_dir)
+    recs = tables.review_records(spark, data_dir)
+    lexicon = tables.lexicon(spark, data_dir)
+    lex = sentiment.load_lexicon(lexicon)
+    if lex is None:
+        numbered = reviews.numbered(spark, data_dir)
+        feats = sentiment.review_features(numbered, lexicon)
+        rejected = sentiment.rejected_reviews(numbered)
+        scored = None
+    else:
+        # One scan, one scoring pass and one numbering shuffle feed both
+        # outputs; the numbered rows are kept on disk between the writes.
+        scored = sentiment.scored_numbered(recs, lex).persist(StorageLevel.DISK_ONLY)
+        feats = sentiment.features_of_scored(scored)
+        rejected = sentiment.rejects_of_scored(scored)
     jsonl.write_jsonl(feats, base)
+    jsonl.write_jsonl(rejected, rejects or base + "-rejects")
+    if scored is not None:
+        scored.unpersist()
     if publish:
         spark.read.text(base).write.mode("overwrite").text(publish)
-    jsonl.write_jsonl(sentiment.rejected_reviews(numbered), rejects or base + "-rejects")
     return jsonl.read_jsonl(spark, base, REVIEW_FEATURES).select(*FEATURE_COLUMNS)
 
 
