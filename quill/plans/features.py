@@ -203,12 +203,22 @@ def selected_corpus_of(selected_reviews: DataFrame) -> DataFrame:
     return selected_reviews.select("reviewId", normalize(F.col("reviewText")).alias("text"))
 
 
-def selected_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised texts of the chosen authors' reviews, paired by id.
+def chosen_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(reviewId, reviewerId, text) of the chosen authors' reviews.
+
+    The chosen rows are the same set the feature table selects.  Their text
+    is normalised right after the scan; other rows travel through the
+    numbering shuffle without text."""
+    flagged = spread(reviews.chosen_flagged(spark, data_dir)).withColumn(
+        "text", F.when(F.col("_chosen"), normalize(F.col("reviewText")))
+    ).withColumn("reviewText", F.lit(None).cast("string"))
+    numbered = records.number_reviews(flagged, carry=["_chosen", "text"])
+    return numbered.where(F.col("_chosen")).select("reviewId", "reviewerId", "text")
+
 
-    The chosen rows are the same set the feature table selects, taken from
-    the numbered reviews so that no text is scored to find them."""
-    return selected_corpus_of(reviews.top_author_reviews(spark, data_dir))
+def selected_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised texts of the chosen authors' reviews, paired by id."""
+    return chosen_texts(spark, data_dir).select("reviewId", "text")
 
 
 def vector_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +270,8 @@ def tfidf_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = reviews.top_author_reviews(spark, data_dir).persist()
-    corpus = selected_corpus_of(chosen)
+    chosen = chosen_texts(spark, data_dir).persist()
+    corpus = chosen.select("reviewId", "text")
     long = tables.stop_words(spark, data_dir, "long")
     weights = apply_smooth(corpus, long, fit_smooth(corpus, long))
     return training.top_terms_per_author(weights, chosen.select("reviewId", "reviewerId"))
@@ -289,6 +299,7 @@ def build_training_table(spark: SparkSession, data_dir: str, out: str | None = N
     """The training table, exported as one headed CSV ordered by reviewid:
     the twelve feature columns, then one tfidf_<term> column per term."""
     rows, names = training_rows(spark, data_dir)
+    rows = rows.persist()
     out = out or settings.run_dir(spark, "training-table")
     wide = rows.select(
         *[c.lower() for c in FEATURE_COLUMNS], *tfidf.wide_columns(rows, names, source="tfidf")
