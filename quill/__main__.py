@@ -16,7 +16,9 @@ from .plans import features, feed, models, reviews, sketches, text
 
 # Jobs that write their own files to an output location.
 WRITERS = {
-    "number-reviews": lambda s, d, o, a: reviews.number_reviews(s, d, out=o),
+    "number-reviews": lambda s, d, o, a: (
+        reviews.number_dump_files(s, a.dump, o) if a.dump else reviews.number_reviews(s, d, out=o)
+    ),
     "extract-features": lambda s, d, o, a: features.extract_review_features(
         s, d, out=o, publish=a.publish, rejects=a.rejects
     ),
@@ -70,12 +72,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rejects", help="location for reviews without a feature row")
     parser.add_argument("--input", help="input file for load-feature-table")
     parser.add_argument("--model", help="saved model folder")
+    parser.add_argument("--dump", help="raw JSON-lines dump files (path or glob) for number-reviews")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(list(WRITERS) + list(TABLES))))
         return 0
-    if args.data is None or args.out is None:
-        parser.error("--data and --out are required")
+    if args.out is None or (args.data is None and args.dump is None):
+        parser.error("--out and --data (or --dump) are required")
     spark = SparkSession.builder.appName(f"quill-{args.job}").getOrCreate()
     if args.job in WRITERS:
         WRITERS[args.job](spark, args.data, args.out, args)

@@ -147,9 +147,13 @@ def select_top_author_features(
     """Append the chosen authors' feature rows to the filtered table, stored
     sorted by author; returns the rows of this run."""
     table = table or settings.run_dir(spark, "filtered-features")
-    rows = selected_features(spark, data_dir)
-    tables.save_table(rows.repartition(1, "reviewerId"), table, mode="append", sort_by="reviewerId")
-    return tables.load_table(spark, table)
+    # This run's rows (at most k * hi) are kept so that they can be returned
+    # after the append, which leaves earlier runs' rows in the table.
+    rows = selected_features(spark, data_dir).persist()
+    # Range partitioning plus a sort inside each file stores the rows in
+    # reviewerId order across the part files, written in parallel.
+    tables.save_table(rows.repartitionByRange("reviewerId"), table, mode="append", sort_by="reviewerId")
+    return rows
 
 
 def unload_selected_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

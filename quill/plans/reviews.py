@@ -16,6 +16,7 @@ from ..operators import authors, records
 from ..operators.sentiment import is_feature_eligible
 from ..schemas import NUMBERED_REVIEW
 from ..sources import jsonl, tables
+from ..sources.dump import read_dump
 
 
 def numbered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,12 @@ def number_reviews(spark: SparkSession, data_dir: str, out: str | None = None) -
     return jsonl.read_jsonl(spark, out, NUMBERED_REVIEW)
 
 
+def number_dump_files(spark: SparkSession, dump: str, out: str) -> DataFrame:
+    """The same job over raw JSON-lines dump files (a path or glob)."""
+    jsonl.write_jsonl(records.number_reviews(read_dump(spark, dump)), out)
+    return jsonl.read_jsonl(spark, out, NUMBERED_REVIEW)
+
+
 def validate_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.validate_records(tables.review_records(spark, data_dir))
 

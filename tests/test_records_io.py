@@ -176,3 +176,39 @@ def test_ids_across_many_files_in_any_order(spark):
     out = sorted(numbering.assign_ids(df).collect(), key=lambda r: r.reviewId)
     assert [r.reviewId for r in out] == list(range(len(rows)))
     assert [(r.src_file, r.src_line) for r in out] == sorted(rows)
+
+
+def _write_dump(folder, files):
+    # Invented review lines for the test.
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+
+def test_raw_dump_numbering(spark):
+    from quill.sources.dump import read_dump
+
+    d = tempfile.mkdtemp(prefix="quill-dump-")
+    line = '{{"reviewerID": "R{0}", "asin": "P", "helpful": [1, 2], "reviewText": "t{0}", "overall": 5.0}}'
+    _write_dump(d, {
+        "reviews-000001.json": [line.format(i) for i in range(3, 6)],
+        "reviews-000000.json": [line.format(i) for i in range(0, 3)],
+    })
+    recs = read_dump(spark, d)
+    assert sorted((r.src_file, r.src_line) for r in recs.collect()) == [
+        ("reviews-000000.json", 1), ("reviews-000000.json", 2), ("reviews-000000.json", 3),
+        ("reviews-000001.json", 1), ("reviews-000001.json", 2), ("reviews-000001.json", 3),
+    ]
+    numbered = records.number_reviews(recs).orderBy("reviewId").collect()
+    assert [r.reviewerId for r in numbered] == [f"R{i}" for i in range(6)]
+    assert [r.reviewId for r in numbered] == list(range(6))
+    assert numbered[0].stars == 5.0 and numbered[0].helpful == [1, 2]
+
+
+def test_raw_dump_bad_line_fails(spark):
+    from quill.sources.dump import read_dump
+
+    d = tempfile.mkdtemp(prefix="quill-dump-bad-")
+    _write_dump(d, {"reviews-000000.json": ['{"reviewerID": "R1", "overall": 5.0}', '{"reviewerID": "R2", "ove']})
+    with pytest.raises(Exception):
+        read_dump(spark, d).collect()
