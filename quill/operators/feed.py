@@ -145,3 +145,34 @@ def merged_author_rows(merged: DataFrame) -> DataFrame:
         F.col("reviewerID").alias("reviewerId")
     )
 
+
+
+def lateness_report(classified: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per delivery date (from ``feed/<date>/...`` in the file name): files,
+    good reviews, reviews written more than ``late_days`` before their file
+    arrived, the largest such lag in days, and files that arrived after the
+    date in their name.  Two small aggregations, joined on the date."""
+    delivery = F.to_date(F.regexp_extract(F.col("file_name"), r"feed/(\d{4}-\d{2}-\d{2})/", 1))
+    staged = classified.withColumn("delivery_date", delivery)
+    per_file = staged.groupBy("delivery_date", "file_name").agg(F.max("file_time").alias("_arrived"))
+    files = per_file.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.to_date("_arrived") > F.col("delivery_date")).alias("late_files"),
+    )
+    good = staged.where(F.col("reason").isNull())
+    lag_days = F.floor(
+        (F.unix_timestamp("file_time") - F.col("unixReviewTime")) / F.lit(86400)
+    ).cast("bigint")
+    reviews = good.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(lag_days > late_days).alias("late_reviews"),
+        F.max(lag_days).alias("max_late_days"),
+    )
+    return files.join(reviews, "delivery_date", "left").select(
+        "delivery_date",
+        "files",
+        F.coalesce("reviews", F.lit(0)).alias("reviews"),
+        F.coalesce("late_reviews", F.lit(0)).alias("late_reviews"),
+        "max_late_days",
+        "late_files",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..functions.text import normalize_text as normalize
 from ..functions.votes import helpful_rate
-from ..operators import authors, constraints, records, sentiment, tfidf, training
+from ..operators import constraints, records, sentiment, tfidf, training
 from ..operators.partitioning import spread
 from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables

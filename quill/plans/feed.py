@@ -52,3 +52,8 @@ def refresh_top_authors(
 ) -> DataFrame:
     rows = feed.merged_author_rows(merged_reviews(spark, data_dir))
     return authors.top_authors(authors.author_counts(rows), k, lo, hi)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
+    """How late feed reviews and files arrive, per delivery date."""
+    return feed.lateness_report(feed.classify_feed_lines(tables.feed_lines(spark, data_dir)), late_days)

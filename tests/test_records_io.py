@@ -212,3 +212,24 @@ def test_raw_dump_bad_line_fails(spark):
     _write_dump(d, {"reviews-000000.json": ['{"reviewerID": "R1", "overall": 5.0}', '{"reviewerID": "R2", "ove']})
     with pytest.raises(Exception):
         read_dump(spark, d).collect()
+
+
+def test_feed_lateness(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2014, 8, 3, 2, 0)
+    day = 86400
+    base = int(dt.datetime(2014, 8, 3).timestamp())
+    # Invented feed lines: one on time, one written 400 days earlier, one bad,
+    # and a file that arrives two days after its named date.
+    good = '{{"reviewerID": "A", "helpful": [0, 0], "reviewText": "x", "overall": 5.0, "unixReviewTime": {}}}'
+    rows = [
+        ("feed/2014-08-03/part-000000.jsonl", 1, t0, good.format(base - day)),
+        ("feed/2014-08-03/part-000000.jsonl", 2, t0, good.format(base - 400 * day)),
+        ("feed/2014-08-03/part-000000.jsonl", 3, t0, "{broken"),
+        ("feed/2014-08-03/part-000001.jsonl", 1, t0 + dt.timedelta(days=2), good.format(base)),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, file_time timestamp, line string")
+    r = feed.lateness_report(feed.classify_feed_lines(lines)).first()
+    assert (r.files, r.reviews, r.late_reviews, r.late_files) == (2, 3, 1, 1)
+    assert r.max_late_days == 400
