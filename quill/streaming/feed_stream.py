@@ -41,14 +41,24 @@ def _root_path(root: str) -> str:
     return path.rstrip("/")
 
 
+# Files older than this, relative to the newest file seen, would be skipped
+# by the file source; late deliveries must not be, so the window is wide.
+MAX_FILE_AGE = "36500d"
+FILES_PER_BATCH = 64
+
+
 def feed_line_stream(
-    spark: SparkSession, root: str, pattern: str = "feed/*/*.jsonl", files_per_batch: int = 1
+    spark: SparkSession,
+    root: str,
+    pattern: str = "feed/*/*.jsonl",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of (file_name, line_no, file_time, line) from arriving files."""
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(f"{root.rstrip('/')}/{pattern}")
         .select(
             "value",
@@ -110,7 +120,7 @@ def start_feed_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     writer = lines.writeStream.foreachBatch(_batch_writer(reviews_path, quarantine_path)).option(
@@ -147,7 +157,7 @@ def start_author_counts(
     changes_path: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     good = feed.classify_feed_lines(lines).where(F.col("reason").isNull())
@@ -217,7 +227,7 @@ def start_review_features(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     writer = (
