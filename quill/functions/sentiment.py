@@ -15,7 +15,7 @@ small, size-checked lookup embedded in the plan (see ``Lexicon``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +28,21 @@ NEGATIONS = ["no", "not", "never"]
 NEGATION_FACTOR = -0.5
 
 
-@dataclass(frozen=True)
+@dataclass
 class Lexicon:
-    """A merged lexicon: one (polarity, subjectivity, intensity) per word."""
+    """A merged lexicon: one (polarity, subjectivity, intensity) per word.
+
+    Its plan literals are built once and shared by every expression that
+    uses them, so a plan holds one copy of the lexicon, not one per use.
+    """
 
     entries: dict[str, tuple[float | None, float | None, float | None]]
+    _columns: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def _cached(self, name: str, build) -> Column:
+        if name not in self._columns:
+            self._columns[name] = build()
+        return self._columns[name]
 
     @property
     def hit_words(self) -> list[str]:
@@ -44,14 +54,17 @@ class Lexicon:
 
     def map_column(self) -> Column:
         """The lexicon as a map literal word -> struct(p, s, i)."""
+        return self._cached("map", self._build_map)
+
+    def _build_map(self) -> Column:
         words = sorted(self.entries)
         keys = F.array(*[F.lit(w) for w in words])
         values = F.array(
             *[
                 F.struct(
-                    F.lit(self.entries[w][0]).cast("double").alias("p"),
-                    F.lit(self.entries[w][1]).cast("double").alias("s"),
-                    F.lit(self.entries[w][2]).cast("double").alias("i"),
+                    _double(self.entries[w][0]).alias("p"),
+                    _double(self.entries[w][1]).alias("s"),
+                    _double(self.entries[w][2]).alias("i"),
                 )
                 for w in words
             ]
@@ -59,6 +72,10 @@ class Lexicon:
         return F.map_from_arrays(keys, values)
 
 
+def _double(value: float | None) -> Column:
+    return F.lit(None).cast("double") if value is None else F.lit(float(value))
+
+
 def sentence_tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(lower_one_to_one(sentence), F.lit(TOKEN_PATTERN), 0)
 

@@ -57,7 +57,7 @@ def heavy_hitters(
     summary = staged.mapInPandas(_partition_summary("_items", eps), _SUMMARY_SCHEMA)
     merged = summary.groupBy("item").agg(
         F.sum("count").alias("approx_count"), F.sum("rows").alias("_rows")
-    ).persist()
+    ).checkpoint()
     n_rows = merged.where(F.col("item").isNull()).select("_rows").collect()
     n = int(n_rows[0][0]) if n_rows and n_rows[0][0] is not None else 0
     # Items at or above support * N estimate at least (support - eps) * N;

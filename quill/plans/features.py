@@ -147,9 +147,9 @@ def select_top_author_features(
     """Append the chosen authors' feature rows to the filtered table, stored
     sorted by author; returns the rows of this run."""
     table = table or settings.run_dir(spark, "filtered-features")
-    # This run's rows (at most k * hi) are kept so that they can be returned
-    # after the append, which leaves earlier runs' rows in the table.
-    rows = selected_features(spark, data_dir).persist()
+    # This run's rows (at most k * hi) are checkpointed so that they can be
+    # returned after the append, which leaves earlier runs' rows in the table.
+    rows = selected_features(spark, data_dir).checkpoint()
     # Range partitioning plus a sort inside each file stores the rows in
     # reviewerId order across the part files, written in parallel.
     tables.save_table(rows.repartitionByRange("reviewerId"), table, mode="append", sort_by="reviewerId")
@@ -268,13 +268,13 @@ def apply_smooth(corpus: DataFrame, long_stops: DataFrame, model: SmoothModel) -
 
 
 def tfidf_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = selected_corpus(spark, data_dir).persist()
+    corpus = selected_corpus(spark, data_dir).checkpoint()
     long = tables.stop_words(spark, data_dir, "long")
     return apply_smooth(corpus, long, fit_smooth(corpus, long))
 
 
 def author_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = chosen_texts(spark, data_dir).persist()
+    chosen = chosen_texts(spark, data_dir).checkpoint()
     corpus = chosen.select("reviewId", "text")
     long = tables.stop_words(spark, data_dir, "long")
     weights = apply_smooth(corpus, long, fit_smooth(corpus, long))
@@ -287,7 +287,7 @@ def author_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Selected feature rows (lower-case names) with the TF-IDF map fitted
     on all selected rows, and the TF-IDF names in order."""
-    rows = selected_rows(spark, data_dir).persist()
+    rows = selected_rows(spark, data_dir).checkpoint()
     chosen = rows.select(*FEATURE_COLUMNS)
     corpus = rows.select("reviewId", "text")
     long = tables.stop_words(spark, data_dir, "long")
@@ -303,7 +303,7 @@ def build_training_table(spark: SparkSession, data_dir: str, out: str | None = N
     """The training table, exported as one headed CSV ordered by reviewid:
     the twelve feature columns, then one tfidf_<term> column per term."""
     rows, names = training_rows(spark, data_dir)
-    rows = rows.persist()
+    rows = rows.checkpoint()
     out = out or settings.run_dir(spark, "training-table")
     wide = rows.select(
         *[c.lower() for c in FEATURE_COLUMNS], *tfidf.wide_columns(rows, names, source="tfidf")
@@ -327,7 +327,7 @@ def whole_corpus_training_table(
     spark: SparkSession, data_dir: str, threshold: float = settings.FEATURE_THRESHOLD
 ) -> DataFrame:
     """Every feature row with its dense whole-corpus TF-IDF features."""
-    vectors = sparse_vectors(spark, data_dir).persist()
+    vectors = sparse_vectors(spark, data_dir).checkpoint()
     names = selected_feature_names(vectors, threshold)
     dense = tfidf.densify(vectors, names).select("reviewId", F.col("features").alias("weights"))
     feats = review_features(spark, data_dir)

@@ -25,7 +25,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("reviewerId").alias("label"),
         "text",
         split_label(F.col("reviewId")).alias("split"),
-    ).persist()
+    ).checkpoint()
 
 
 def _long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def dense_tfidf_table(
     and one non-null double column per selected feature, in name order; the
     rows returned carry those columns as a map.
     """
-    vectors = sparse_vectors(spark, data_dir).persist()
+    vectors = sparse_vectors(spark, data_dir).checkpoint()
     names = selected_feature_names(vectors, threshold)
     dense = tfidf.densify(vectors, names)
     out = out or settings.run_dir(spark, "dense-features")
