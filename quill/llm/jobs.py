@@ -7,10 +7,12 @@ over whole tables and whole texts, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import quality, toxicity
+from . import bpe, chat, quality, toxicity, urls
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +54,65 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), quality.score("text", weights, docs).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def default_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: doc_id, number of tokens, and digests of ids and decoded text.
+
+    The decoded text comes from the token ids, so its digest equals that of the
+    document's text whenever encoding and decoding are exact.
+    """
+    words = bpe.read_vocabulary(vocabulary or default_vocabulary())
+    docs = read(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", bpe.encode("text", words, spark).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode("ids", words, spark))
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Per conversation: figures and digests read back from its rendered form.
+
+    Each row of ``conversations`` is one message.  Rows of the same turn are
+    taken as separate messages, ordered by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    events = conversations.select(
+        "conv_id",
+        F.row_number().over(order).cast("long").alias("seq"),
+        F.lit(chat.MESSAGE).alias("kind"),
+        "role",
+        "text",
+    ).withColumn("turn", F.col("seq"))
+    rendered = chat.render(chat.fold(events))
+    read_back = rendered.select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        chat.parse(F.col("formatted")).alias("turns"),
+        chat.learnt_text(F.col("formatted"), F.col("loss_mask")).alias("learnt"),
+    )
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def page_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per page: page_id, host, path, the rule that decides and the verdict."""
+    judged = urls.verdicts(pages.select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
