@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import bpe, chat, quality, toxicity, urls
+from . import bpe, chat, quality, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +116,10 @@ def page_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per page: page_id, host, path, the rule that decides and the verdict."""
     judged = urls.verdicts(pages.select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: doc_id, fingerprint in hexadecimal and its group's smallest id."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
