@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import bpe, chat, quality, simhash, toxicity, urls
+from . import bpe, chat, knn, quality, simhash, toxicity, urls
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,3 +123,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The k best partners of every embedding whose id is divisible by ``every``."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return knn.top_k(vectors, F.col("vec_id") % every == 0, k)
