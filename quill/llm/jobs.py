@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import bpe, chat, knn, quality, simhash, toxicity, urls
+from . import (
+    bpe,
+    chat,
+    decontamination,
+    html,
+    knn,
+    language,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,3 +140,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: in
     """The k best partners of every embedding whose id is divisible by ``every``."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return knn.top_k(vectors, F.col("vec_id") % every == 0, k)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: doc_id, held_out, predicted language and score.
+
+    A quarter of the documents is held out: nothing is learnt from them.
+    """
+    docs = read(spark, data_dir, "documents")
+    held_out = bucket("doc_id", 4) == 2
+    model = language.train(docs.where(~held_out))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language.identify("text", model, docs).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share with benchmark texts, longest for each pair."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return decontamination.overlaps(docs, benchmark)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: page_id, url, the article's text and its length in characters."""
+    pages = html.main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
