@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 # Splits a text into the words that byte-level merging never crosses.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Encoded words that a task keeps, and the longest that it keeps.
-CACHED_WORDS = 200_000
+# Encoded words after which a task forgets those that it hasn't met since the
+# last time, and the longest word that it keeps.
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 64
 
 _NEVER = 1 << 30
@@ -79,13 +80,15 @@ class Vocabulary:
         for key, i in by_bytes.items():
             self.matcher.add_word(key, i)
         self.matcher.make_automaton()
-        self.shorter: dict[int, int] = {}
+        self.sizes = self.lengths.tolist()
+        self.shorter = [-1] * size
         for key, i in by_bytes.items():
             cut = next((k for k in range(len(key) - 1, 0, -1) if key[:k] in by_bytes), 0)
             self.shorter[i] = by_bytes[key[:cut]] if cut else -1
 
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.special = special
         names = sorted(special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, names)) or r"(?!)")
@@ -100,9 +103,6 @@ class Vocabulary:
         that comes before either was itself merged into its whole; of equal
         merges, the one further left comes first.
         """
-        known = self.fits.get((left, right))
-        if known is not None:
-            return known
         a, b, a_ends, b_ends, fits = left, right, _NEVER, _NEVER, True
         while True:
             rank = self.merges.get((a, b), _NEVER)
@@ -117,40 +117,47 @@ class Vocabulary:
                 a_ends, a = self.made_at[a], self.parts[a][1]
             else:
                 b_ends, b = self.made_at[b], self.parts[b][0]
-        self.fits[left, right] = fits
+        self.fits[left << 32 | right] = fits
         return fits
 
     def encode_word(self, data: str) -> list[int]:
         """Token ids of one word, given with a character for each byte."""
-        longest = [-1] * len(data)
+        sizes, shorter, fits, size = self.sizes, self.shorter, self.fits, len(data)
+        longest = [-1] * (size + 1)
         for end, token in self.matcher.iter(data):
             # Longer matches from the same start come later.
-            longest[end + 1 - int(self.lengths[token])] = token
+            longest[end + 1 - sizes[token]] = token
         found: list[int] = []
-        dead = bytearray(len(data) + 1)
+        dead: set[int] = set()
         at, token = 0, longest[0]
-        while at < len(data):
+        while at < size:
             while token >= 0:
-                end = at + int(self.lengths[token])
-                if not dead[end] and (not found or self.compatible(found[-1], token)):
-                    break
-                token = self.shorter[token]
+                end = at + sizes[token]
+                if end not in dead:
+                    if not found:
+                        break
+                    fit = fits.get(found[-1] << 32 | token)
+                    if self.compatible(found[-1], token) if fit is None else fit:
+                        break
+                token = shorter[token]
             if token >= 0:
                 found.append(token)
                 at = end
-                token = longest[at] if at < len(data) else -1
+                token = longest[at]
             else:
-                dead[at] = 1
+                dead.add(at)
                 token = found.pop()
-                at -= int(self.lengths[token])
-                token = self.shorter[token]
+                at -= sizes[token]
+                token = shorter[token]
         return found
 
     def _word_ids(self, word: str) -> bytes:
-        data = word.encode().decode("latin-1")
-        ids = np.array(self.encode_word(data), np.int32).tobytes()
+        ids = self.older_words.get(word)
+        if ids is None:
+            ids = np.array(self.encode_word(word.encode().decode("latin-1")), np.int32).tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self.words) >= CACHED_WORDS:
+                self.older_words = self.words.copy()
                 self.words.clear()
             self.words[word] = ids
         return ids

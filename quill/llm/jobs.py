@@ -37,7 +37,7 @@ def bucket(key: str, buckets: int) -> Column:
 
 # Categories of the toxicity chain, in order: the labels tell whether a text is
 # junk, and whether it is toxic.
-TOXICITY_CATEGORIES = {"junk": F.lit(1) - F.col("quality"), "toxic": F.col("toxic")}
+TOXICITY_CATEGORIES = {"junk": "1 - quality", "toxic": "toxic"}
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> np.
     Without a labelled document all weights are zero, and every text scores 0.5.
     """
     sample = training.labelled_sample(
-        docs, labels, {"target": F.col("quality")}, limit, features, BITS
+        docs, labels, {"target": "quality"}, limit, features, BITS
     )
 
     def fit(table: pa.Table) -> pa.Table:

@@ -26,6 +26,8 @@ FOLDS = 3
 # Bytes of a word's beginning that make a feature, so that inflected forms of
 # an offensive stem count together.
 STEM_BYTES = 4
+# No text is taken for toxic below this probability, however few examples there were.
+LEAST_THRESHOLD = 0.2
 
 
 def features(part: words.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ def _linked(rows: linear.Rows, earlier: np.ndarray) -> linear.Rows:
 
 
 def best_threshold(target: np.ndarray, score: np.ndarray) -> float:
-    """The cut between scores that gives the highest F1; 1.0 without a positive row."""
+    """The cut between scores with the highest F1, within limits; 1.0 without a positive row."""
     if not target.any():
         return 1.0
     order = np.argsort(-score, kind="stable")
@@ -74,7 +76,7 @@ def best_threshold(target: np.ndarray, score: np.ndarray) -> float:
     f1[:-1][ranked[:-1] == ranked[1:]] = -1  # equal scores can't be told apart
     best = int(np.argmax(f1))
     below = ranked[best + 1] if best + 1 < len(ranked) else 0.0
-    return float((ranked[best] + below) / 2)
+    return max(LEAST_THRESHOLD, float((ranked[best] + below) / 2))
 
 
 def _fold_fit(name: str, earlier: np.ndarray | None) -> Callable:
@@ -100,11 +102,11 @@ def _fold_fit(name: str, earlier: np.ndarray | None) -> Callable:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, categories: dict[str, Column], limit: int = TRAINING_ROWS
+    docs: DataFrame, labels: DataFrame, categories: dict[str, str], limit: int = TRAINING_ROWS
 ) -> Chain:
     """Fit the chain on up to ``limit`` labelled documents.
 
-    ``categories`` maps each name to a 0/1 expression over ``labels``, in
+    ``categories`` maps each name to a 0/1 SQL expression over ``labels``, in
     chain order; rows with a null category are not used.  The folds of a
     category are fitted side by side, each by one task over the bounded sample.
     A category without labelled rows scores 0.5 everywhere and rejects nothing.

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import linear, words
@@ -43,21 +43,21 @@ def scored(column: pa.Array, features: Features, bits: int, weights: np.ndarray)
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
-    targets: dict[str, Column],
+    targets: dict[str, str],
     limit: int,
     features: Features,
     bits: int,
 ) -> DataFrame:
     """Up to ``limit`` labelled documents as sparse rows.
 
-    ``targets`` names each 0/1 target and its expression over ``labels``; rows
+    ``targets`` names each 0/1 target and its SQL expression over ``labels``; rows
     with a null target are not used, and a document labelled more than once
     takes the larger value.  The documents with the smallest hashes of
     ``doc_id`` are taken, so the sample doesn't depend on row order and grows
     into every part of the table alike.  Only the sample's ids are sent to
     every task; texts become features where they lie.
     """
-    chosen = labels.select("doc_id", *[e.cast("int").alias(n) for n, e in targets.items()])
+    chosen = labels.select("doc_id", *[F.expr(e).cast("int").alias(n) for n, e in targets.items()])
     chosen = chosen.dropna().groupBy("doc_id").agg(*[F.max(n).alias(n) for n in targets])
     chosen = chosen.withColumn("_order", F.xxhash64("doc_id")).orderBy("_order", "doc_id").limit(limit)
 
