@@ -53,9 +53,20 @@ def _typed_field(v: Column, name: str, dtype) -> Column:
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with ``reason`` (NULL for a good line) and, for good
-    lines, the typed review fields."""
-    v = F.try_parse_json(strip_line(F.col("line")))
-    staged = lines.withColumn("_v", v)
+    lines, the typed review fields.
+
+    The parser stops after the first JSON value.  So each line is parsed as the
+    first element of an array whose second is the line's digest: only when the
+    line is one value and nothing else does the digest come second.  An object
+    may repeat a key; the session is set to let that through.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = strip_line(F.col("line"))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    whole = F.try_variant_get("_framed", "$[1]", "string") == F.md5(text)
+    staged = lines.withColumn("_framed", framed).withColumn(
+        "_v", F.when(whole, F.variant_get("_framed", "$[0]", "variant"))
+    )
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     types = {f: _type_of(v, f) for f in _REQUIRED}
@@ -152,12 +163,14 @@ def lateness_report(classified: DataFrame, late_days: int = 7) -> DataFrame:
     good reviews, reviews written more than ``late_days`` before their file
     arrived, the largest such lag in days, and files that arrived after the
     date in their name.  Two small aggregations, joined on the date."""
-    delivery = F.to_date(F.regexp_extract(F.col("file_name"), r"feed/(\d{4}-\d{2}-\d{2})/", 1))
+    # Days are those of UTC, whatever the session's time zone.
+    delivery = F.try_to_date(F.regexp_extract(F.col("file_name"), r"feed/(\d{4}-\d{2}-\d{2})/", 1))
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("_arrived") / 86400).cast("int"))
     staged = classified.withColumn("delivery_date", delivery)
     per_file = staged.groupBy("delivery_date", "file_name").agg(F.max("file_time").alias("_arrived"))
     files = per_file.groupBy("delivery_date").agg(
         F.count(F.lit(1)).alias("files"),
-        F.count_if(F.to_date("_arrived") > F.col("delivery_date")).alias("late_files"),
+        F.count_if(arrived > F.col("delivery_date")).alias("late_files"),
     )
     good = staged.where(F.col("reason").isNull())
     lag_days = F.floor(

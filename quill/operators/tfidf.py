@@ -100,8 +100,10 @@ def ratio_weights(counts: DataFrame, n_docs: int, key: str = "reviewId") -> Data
 
     The term's document count is a grouped count joined back on the term;
     adaptive execution broadcasts it when small and splits hot terms
-    (skew join) when the join shuffles.
+    (skew join) when the join shuffles.  The counts are written to the shared
+    folder first, so that texts are tokenised once for both sides.
     """
+    counts = counts.checkpoint()
     dfreq = doc_frequencies(counts).withColumnRenamed("docs", "doc_freq")
     weight = (F.col("count") / F.col("doc_length")) * F.log(
         F.lit(float(n_docs)) / (F.col("doc_freq") + 1)
@@ -133,31 +135,6 @@ def doc_frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
 
 
-def tfidf_ratio(counts: DataFrame, n_docs: Column | int, key: str = "reviewId") -> DataFrame:
-    """(key, term, count, doc_length, doc_freq, weight) for every term row.
-
-    The document length comes from a window over one document's terms
-    (bounded by one text), the document frequency from a grouped count
-    joined back on the term.
-    """
-    per_doc = Window.partitionBy(key)
-    with_len = counts.withColumn("doc_length", F.sum("count").over(per_doc))
-    df_ = doc_frequencies(counts).withColumnRenamed("docs", "doc_freq")
-    n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    joined = with_len.join(df_, "term", "inner")
-    weight = (F.col("count") / F.col("doc_length")) * F.log(
-        n.cast("double") / (F.col("doc_freq") + 1)
-    )
-    return joined.select(
-        key,
-        "term",
-        "count",
-        F.col("doc_length").cast("bigint").alias("doc_length"),
-        "doc_freq",
-        weight.alias("weight"),
-    )
-
-
 def sparse_vectors(weights: DataFrame, key: str = "reviewId") -> DataFrame:
     """(key, weights map) with 'tfidf_' + term -> weight; one document's
     entries are bounded by its text."""
@@ -177,6 +154,15 @@ def qualifying_weights(
     """(key, name, weight) entries with ``weight - threshold > tol`` whose
     name holds no '__' (tested literally, not with LIKE)."""
     entries = vectors.select(key, F.explode("weights").alias("name", "weight"))
+    return qualifying(entries, threshold, tol)
+
+
+def qualifying(
+    entries: DataFrame,
+    threshold: float = settings.FEATURE_THRESHOLD,
+    tol: float = settings.FEATURE_TOLERANCE,
+) -> DataFrame:
+    """The same rule for rows that already hold one ``name`` and ``weight`` each."""
     return entries.where(
         (F.col("weight") - F.lit(threshold) > F.lit(tol)) & ~F.col("name").contains("__")
     )
@@ -186,36 +172,38 @@ def select_features(qualifying: DataFrame) -> DataFrame:
     return qualifying.select("name").distinct()
 
 
-def densify(
-    vectors: DataFrame,
-    features: list[str],
-    key: str = "reviewId",
-    source: str = "weights",
-) -> DataFrame:
-    """(key, features map): every listed name mapped to the document's
-    weight, or 0.0 when absent; no other names."""
-    if not features:
-        empty = F.create_map().cast("map<string,double>")
-        return vectors.select(key, empty.alias("features"))
-    names = F.array(*[F.lit(n) for n in features])
-    m = F.col(source)
-    filled = F.transform(
-        names, lambda n: F.struct(n.alias("key"), F.coalesce(F.try_element_at(m, n), F.lit(0.0)).alias("value"))
+def zero_weights(features: DataFrame) -> Column:
+    """A map of every ``name`` in ``features``, in name order, to 0.0.
+
+    It is a scalar subquery, so any number of names stays out of the plan.
+    """
+    names = features.agg(F.array_sort(F.collect_set("name")).alias("names"))
+    return names.select(F.map_from_arrays("names", F.transform("names", lambda n: F.lit(0.0)))).scalar()
+
+
+def densify(vectors: DataFrame, features: DataFrame, key: str = "reviewId", source: str = "weights") -> DataFrame:
+    """(key, features map): every ``name`` in ``features``, in name order, mapped
+    to the document's weight, or 0.0 when absent; no other names."""
+    own = F.map_zip_with(
+        "_zeros", source, lambda k, zero, v: F.when(zero.isNotNull(), F.coalesce(v, zero))
+    )
+    return vectors.withColumn("_zeros", zero_weights(features)).select(
+        key, F.map_filter(own, lambda k, v: v.isNotNull()).alias("features")
     )
-    return vectors.select(key, F.map_from_entries(filled).alias("features"))
 
 
-def wide_columns(df: DataFrame, features: list[str], source: str = "features",
-                 limit: int = settings.DENSE_COLUMN_LIMIT) -> list[Column]:
-    """One non-null double column per feature, in name order."""
-    if len(features) > limit:
-        raise ValueError(
-            f"{len(features)} features exceed the wide-table limit of {limit}; keep the map form"
-        )
+def wide_table(dense: DataFrame, features: list[str], key: str = "reviewId") -> DataFrame:
+    """The dense maps as one non-null double column per feature, in name order."""
+    values = dense.select(key, F.map_values("features").alias("_values"))
+    return values.select(
+        key, *[F.coalesce(F.get("_values", F.lit(i)), F.lit(0.0)).alias(n) for i, n in enumerate(sorted(features))]
+    )
+
+
+def wide_columns(features: list[str], source: str = "features") -> list[Column]:
+    """One non-null double column per feature, in name order, from a map."""
     m = F.col(source)
-    return [
-        F.coalesce(F.try_element_at(m, F.lit(n)), F.lit(0.0)).alias(n) for n in sorted(features)
-    ]
+    return [F.coalesce(F.try_element_at(m, F.lit(n)), F.lit(0.0)).alias(n) for n in sorted(features)]
 
 
 def fit_vocabulary(

@@ -18,7 +18,7 @@ from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables
 from . import reviews
 from . import text as text_jobs
-from .text import selected_feature_names, sparse_vectors
+from .text import sparse_vectors
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,19 +306,24 @@ def build_training_table(spark: SparkSession, data_dir: str, out: str | None = N
     rows = rows.checkpoint()
     out = out or settings.run_dir(spark, "training-table")
     wide = rows.select(
-        *[c.lower() for c in FEATURE_COLUMNS], *tfidf.wide_columns(rows, names, source="tfidf")
+        *[c.lower() for c in FEATURE_COLUMNS], *tfidf.wide_columns(names, source="tfidf")
     ).orderBy("reviewid")
     csv.export_csv(wide, out, header=True, single_file=True)
     return rows.orderBy("reviewid")
 
 
+def training_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and author of the training table's rows, found without reading texts."""
+    rows = reviews.top_author_reviews(spark, data_dir)
+    return rows.select(F.col("reviewId").alias("reviewid"), F.col("reviewerId").alias("reviewerid"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_rows(spark, data_dir)
-    return training.train_test_split(rows)
+    return training.train_test_split(training_ids(spark, data_dir))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_rows(spark, data_dir)
+    rows = training_ids(spark, data_dir)
     labelled = rows.select("reviewerid", training.split_label(F.col("reviewid")).alias("split"))
     return training.class_distribution(labelled)
 
@@ -328,10 +333,11 @@ def whole_corpus_training_table(
 ) -> DataFrame:
     """Every feature row with its dense whole-corpus TF-IDF features."""
     vectors = sparse_vectors(spark, data_dir).checkpoint()
-    names = selected_feature_names(vectors, threshold)
-    dense = tfidf.densify(vectors, names).select("reviewId", F.col("features").alias("weights"))
+    names = tfidf.select_features(tfidf.qualifying_weights(vectors, threshold)).checkpoint()
+    dense = tfidf.densify(vectors, names)
     feats = review_features(spark, data_dir)
-    return training.attach_tfidf(feats, dense, names, out="features")
+    joined = feats.join(dense, "reviewId", "left")
+    return joined.withColumn("features", F.coalesce("features", tfidf.zero_weights(names)))
 
 
 
@@ -369,7 +375,9 @@ def author_style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.lexicon(spark, data_dir),
         key=None,
     )
-    year = F.year(F.to_timestamp(F.from_unixtime(F.col("unixReviewTime")))).cast("int")
+    # The day in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    year = F.year(day).cast("int")
     return scored.groupBy(F.col("reviewerID").alias("reviewerId"), year.alias("year")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("avg_polarity").alias("mean_polarity"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sketches
+from ..functions.text import tokenize
 from ..operators.tfidf import kept_tokens
 from ..sources import tables
 from .text import scan_texts
@@ -31,6 +32,8 @@ def approx_document_frequencies(spark: SparkSession, data_dir: str, s: float = 0
     docs = scan_texts(spark, data_dir)
     arr = kept_tokens(F.col("text"), short)
     if arr is None:
-        raise ValueError("stop-word list too large to embed")
+        # A very long list: all terms are counted, and stop words dropped after it.
+        arr = tokenize(F.col("text"), 1)
     hh = sketches.heavy_hitters(docs, F.array_distinct(arr), s)
+    hh = hh.join(short.select(F.col("word").alias("item")), "item", "left_anti")
     return hh.select(F.col("item").alias("term"), F.col("approx_count").alias("approx_docs"))

@@ -10,7 +10,6 @@ from ..functions.text import PLACEHOLDERS
 from ..functions.text import normalize_text as normalize
 from ..operators import records, tfidf
 from ..operators.partitioning import spread
-from ..operators.lookup import collect_bounded
 from ..operators.text_stats import placeholder_counts as count_placeholders
 from ..sources import sparse, tables
 from . import reviews
@@ -96,7 +95,9 @@ def read_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualifying_weights(
     spark: SparkSession, data_dir: str, threshold: float = settings.FEATURE_THRESHOLD
 ) -> DataFrame:
-    return tfidf.qualifying_weights(sparse_vectors(spark, data_dir), threshold)
+    weights = tfidf_ratio(spark, data_dir)
+    entries = weights.select("reviewId", tfidf.feature_name(F.col("term")).alias("name"), "weight")
+    return tfidf.qualifying(entries, threshold)
 
 
 def select_threshold_features(
@@ -105,18 +106,6 @@ def select_threshold_features(
     return tfidf.select_features(qualifying_weights(spark, data_dir, threshold))
 
 
-def selected_feature_names(
-    vectors: DataFrame, threshold: float, limit: int = settings.DENSE_COLUMN_LIMIT
-) -> list[str]:
-    """The selected names, collected only when at most ``limit``."""
-    rows = collect_bounded(tfidf.select_features(tfidf.qualifying_weights(vectors, threshold)), limit)
-    if rows is None:
-        raise ValueError(
-            f"more than {limit} features pass the threshold; raise it or use the sparse vectors"
-        )
-    return sorted(r.name for r in rows)
-
-
 def dense_tfidf_table(
     spark: SparkSession,
     data_dir: str,
@@ -130,10 +119,12 @@ def dense_tfidf_table(
     rows returned carry those columns as a map.
     """
     vectors = sparse_vectors(spark, data_dir).checkpoint()
-    names = selected_feature_names(vectors, threshold)
-    dense = tfidf.densify(vectors, names)
+    features = tfidf.select_features(tfidf.qualifying_weights(vectors, threshold)).checkpoint()
+    dense = tfidf.densify(vectors, features)
     out = out or settings.run_dir(spark, "dense-features")
-    dense.select("reviewId", *tfidf.wide_columns(dense, names)).write.mode("overwrite").parquet(out)
+    # The names become the stored table's columns, so the driver needs them all.
+    names = [r.name for r in features.collect()]
+    tfidf.wide_table(dense, names).write.parquet(out)
     return dense
 
 

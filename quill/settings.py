@@ -33,9 +33,6 @@ POLARITY_TOLERANCE = 1e-5
 # is turned into a plan literal; larger tables are joined instead.
 LITERAL_LOOKUP_LIMIT = 50_000
 
-# Largest number of TF-IDF names projected into wide columns.
-DENSE_COLUMN_LIMIT = 5_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

@@ -50,14 +50,14 @@ def test_ratio_tfidf(spark, docs, stops):
 
 def test_threshold_and_densify(spark, docs, stops):
     vectors = tfidf.sparse_vectors(tfidf.ratio_weights(tfidf.ratio_counts(docs, stops), 4)).persist()
-    names = sorted(r.name for r in tfidf.select_features(tfidf.qualifying_weights(vectors, 0.15)).collect())
-    assert names == ["tfidf_cherry", "tfidf_date"]
+    names = tfidf.select_features(tfidf.qualifying_weights(vectors, 0.15))
+    assert sorted(r.name for r in names.collect()) == ["tfidf_cherry", "tfidf_date"]
     dense = {r.reviewId: r.features for r in tfidf.densify(vectors, names).collect()}
     assert dense[0] == {"tfidf_cherry": 0.0, "tfidf_date": 0.0}
     assert dense[1]["tfidf_cherry"] == pytest.approx(0.346574, abs=1e-6)
     assert dense[2]["tfidf_date"] == pytest.approx(0.173287, abs=1e-6)
-    lower = sorted(r.name for r in tfidf.select_features(tfidf.qualifying_weights(vectors, 0.1)).collect())
-    assert lower == ["tfidf_banana", "tfidf_cherry", "tfidf_date"]
+    lower = tfidf.select_features(tfidf.qualifying_weights(vectors, 0.1))
+    assert sorted(r.name for r in lower.collect()) == ["tfidf_banana", "tfidf_cherry", "tfidf_date"]
     dense = {r.reviewId: r.features for r in tfidf.densify(vectors, lower).collect()}
     assert dense[0]["tfidf_banana"] == pytest.approx(0.095894, abs=1e-6)
 
