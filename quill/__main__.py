@@ -31,7 +31,10 @@ WRITERS = {
     "dense-tfidf-table": lambda s, d, o, a: text.dense_tfidf_table(s, d, out=o),
     "build-training-table": lambda s, d, o, a: features.build_training_table(s, d, out=o),
     "quarantine-feed-lines": lambda s, d, o, a: feed.quarantine_feed_lines(s, d, out=o),
-    "upsert-reviews-from-feed": lambda s, d, o, a: feed.upsert_reviews_from_feed(s, d, table=o),
+    "upsert-reviews-from-feed": lambda s, d, o, a: feed.upsert_reviews_from_feed(
+        s, d, table=o, stored_table=a.stored
+    ),
+    "train-author-model": lambda s, d, o, a: models.train_author_model(s, d, path=o),
     "evaluate-author-model": lambda s, d, o, a: models.evaluate_author_model(
         s, d, model_path=a.model, out=o
     ),
@@ -67,11 +70,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quill")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--data", help="folder holding the input tables")
-    parser.add_argument("--out", help="output location")
+    parser.add_argument("--out", help="output location, which must not exist yet")
     parser.add_argument("--publish", help="extra location receiving the feature file")
     parser.add_argument("--rejects", help="location for reviews without a feature row")
     parser.add_argument("--input", help="input file for load-feature-table")
     parser.add_argument("--model", help="saved model folder")
+    parser.add_argument("--stored", help="review table of the merge before, for upsert-reviews-from-feed")
     parser.add_argument("--dump", help="raw JSON-lines dump files (path or glob) for number-reviews")
     args = parser.parse_args(argv)
     if args.job == "list":
@@ -83,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in WRITERS:
         WRITERS[args.job](spark, args.data, args.out, args)
     elif args.job in TABLES:
-        TABLES[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+        TABLES[args.job](spark, args.data).write.parquet(args.out)
     else:
         parser.error(f"unknown job {args.job!r}")
     return 0

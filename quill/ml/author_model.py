@@ -87,13 +87,13 @@ class AuthorModel:
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.save(f"{path}/pipeline")
         meta = {"labels": self.labels, "n_docs": self.vocabulary.n_docs if self.vocabulary else None}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(
             f"{path}/meta"
         )
         if self.vocabulary is not None:
-            self.vocabulary.terms.write.mode("overwrite").parquet(f"{path}/vocabulary")
+            self.vocabulary.terms.write.parquet(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AuthorModel:

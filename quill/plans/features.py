@@ -56,7 +56,7 @@ def extract_review_features(
 ) -> DataFrame:
     """Write the feature rows as JSON lines, publish them, set rejects aside.
 
-    ``out`` is replaced; ``publish`` (for example an object-store URI)
+    ``out`` must not exist yet; ``publish`` (for example an object-store URI)
     receives a copy made by a parallel Spark write; reviews that cannot get
     a feature row go to ``rejects``.  Returns the feature file read back.
     """
@@ -80,7 +80,7 @@ def extract_review_features(
     if scored is not None:
         scored.unpersist()
     if publish:
-        spark.read.text(base).write.mode("overwrite").text(publish)
+        spark.read.text(base).write.text(publish)
     return jsonl.read_jsonl(spark, base, REVIEW_FEATURES).select(*FEATURE_COLUMNS)
 
 
@@ -98,8 +98,8 @@ def load_feature_table(
     table = table or settings.run_dir(spark, "feature-table")
     raw = jsonl.read_jsonl(spark, feature_file, REVIEW_FEATURES).select(*FEATURE_COLUMNS)
     good, bad = constraints.split_valid(raw, "reviewId", FEATURE_COLUMNS)
-    good.write.mode("overwrite").parquet(table)
-    bad.write.mode("overwrite").parquet(table + "-violations")
+    good.write.parquet(table)
+    bad.write.parquet(table + "-violations")
     return tables.load_table(spark, table)
 
 

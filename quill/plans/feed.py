@@ -23,23 +23,38 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str, out: str | None =
     return tables.load_table(spark, out)
 
 
-def merged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated dump with every good feed record merged in."""
-    stored = feed.as_stored(records.dedupe_records(tables.review_records(spark, data_dir)))
+def merged_reviews(
+    spark: SparkSession, data_dir: str, stored_table: str | None = None, texts: bool = True
+) -> DataFrame:
+    """The stored reviews with every good feed record merged in.
+
+    ``stored_table`` is a table that an earlier merge wrote; without one the
+    deduplicated dump is merged into.  ``texts=False`` leaves texts and titles
+    null, so that they are neither read from the dump nor shuffled.
+    """
+    blank = {} if texts else {c: F.lit(None).cast("string") for c in ("reviewText", "summary")}
+    if stored_table is None:
+        dump = tables.review_records(spark, data_dir).withColumns(blank)
+        stored = feed.as_stored(records.dedupe_records(dump))
+    else:
+        stored = tables.load_table(spark, stored_table)
     lines = tables.feed_lines(spark, data_dir)
     good = feed.classify_feed_lines(lines).where(F.col("reason").isNull())
-    return feed.merge_feed(stored, good)
+    return feed.merge_feed(stored.withColumns(blank), good.withColumns(blank))
 
 
-def upsert_reviews_from_feed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def upsert_reviews_from_feed(
+    spark: SparkSession, data_dir: str, table: str | None = None, stored_table: str | None = None
+) -> DataFrame:
     """Merge the feed into the stored review table and return the new table.
 
-    The table (with its version key) is written to ``table``; merging the
-    same feed into it again gives the same rows.
+    The new version (with its version keys) is written to ``table``, a fresh
+    location, and ``stored_table`` names the version before it; the first merge
+    starts from the dump.  Merging the same feed again gives the same rows.
     """
-    merged = merged_reviews(spark, data_dir)
+    merged = merged_reviews(spark, data_dir, stored_table)
     table = table or settings.run_dir(spark, "reviews")
-    merged.write.mode("overwrite").parquet(table)
+    merged.write.parquet(table)
     return tables.load_table(spark, table).select(*RAW_REVIEW_FIELDS, "origin")
 
 
@@ -50,7 +65,7 @@ def refresh_top_authors(
     lo: int = settings.BAND_LO,
     hi: int = settings.BAND_HI,
 ) -> DataFrame:
-    rows = feed.merged_author_rows(merged_reviews(spark, data_dir))
+    rows = feed.merged_author_rows(merged_reviews(spark, data_dir, texts=False))
     return authors.top_authors(authors.author_counts(rows), k, lo, hi)
 
 

@@ -48,10 +48,17 @@ def train_and_save(
 
 
 def train_author_model(
-    spark: SparkSession, data_dir: str, reg_param: float = 0.01, max_iter: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    reg_param: float = 0.01,
+    max_iter: int = 100,
 ) -> DataFrame:
-    """Train, save, reload, and return the reloaded model's test predictions."""
-    path, rows = train_and_save(spark, data_dir, reg_param=reg_param, max_iter=max_iter)
+    """Train, save, reload, and return the reloaded model's test predictions.
+
+    The model is saved at ``path``, a fresh run folder by default.
+    """
+    path, rows = train_and_save(spark, data_dir, path, reg_param=reg_param, max_iter=max_iter)
     model = AuthorModel.load(spark, path)
     test = rows.where(F.col("split") == "test")
     return model.predict(test, _long(spark, data_dir)).select("reviewid", "label", "prediction")
@@ -61,14 +68,15 @@ def evaluate_author_model(spark: SparkSession, data_dir: str, model_path: str |
                           out: str | None = None) -> DataFrame:
     """Per-class figures and macro F1 of the saved model on the test rows,
     written as a table."""
-    rows = labelled_rows(spark, data_dir)
     if model_path is None:
-        model_path, _ = train_and_save(spark, data_dir)
+        model_path, rows = train_and_save(spark, data_dir)
+    else:
+        rows = labelled_rows(spark, data_dir)
     model = AuthorModel.load(spark, model_path)
     preds = model.predict(rows.where(F.col("split") == "test"), _long(spark, data_dir))
     result = metrics.with_macro_f1(metrics.class_metrics(preds))
     out = out or settings.run_dir(spark, "evaluation")
-    result.write.mode("overwrite").parquet(out)
+    result.write.parquet(out)
     return tables.load_table(spark, out)
 
 
@@ -114,7 +122,7 @@ def predict_unseen_reviews(spark: SparkSession, data_dir: str, model_path: str |
     preds = model.predict(anonymous_rows(spark, data_dir), _long(spark, data_dir))
     result = preds.select(F.col("reviewid").alias("text_id"), "prediction")
     out = out or settings.run_dir(spark, "predictions")
-    result.write.mode("overwrite").parquet(out)
+    result.write.parquet(out)
     return tables.load_table(spark, out)
 
 

@@ -27,7 +27,7 @@ def numbered(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_reviews(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Number every dump review and write the numbered reviews as JSON lines.
 
-    The file at ``out`` (a fresh run folder by default) is replaced; the
+    The file at ``out`` (a fresh run folder by default) must not exist; the
     rows returned are the file read back with the numbered schema.
     """
     out = out or settings.run_dir(spark, "numbered")

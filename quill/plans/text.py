@@ -82,7 +82,7 @@ def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_corpus_tfidf(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write one sparse ratio TF-IDF vector per review as tab-separated part
-    files (replacing an older folder) and return the vectors read back."""
+    files and return the vectors read back."""
     out = out or settings.run_dir(spark, "sparse-vectors")
     sparse.write_sparse_vectors(sparse_vectors(spark, data_dir), out)
     return sparse.read_sparse_vectors(spark, out)

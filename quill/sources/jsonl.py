@@ -18,9 +18,9 @@ def read_jsonl(
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write one JSON object per line, replacing an older output.
+    """Write one JSON object per line, to a path that must not exist yet.
 
     Null fields are written as JSON nulls so that every line carries every
     key; part files are written in parallel, one per partition.
     """
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)

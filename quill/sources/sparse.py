@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 def write_sparse_vectors(vectors: DataFrame, path: str, key: str = "reviewId",
                          weights: str = "weights") -> None:
-    """One text line per document, in part files of one folder, replacing
-    an older folder.  Doubles are written in their shortest round-trip form."""
+    """One text line per document, in part files of a new folder.  Doubles are written in their shortest round-trip form."""
     line = F.concat_ws("\t", F.col(key).cast("string"), F.to_json(F.col(weights)))
-    vectors.select(line.alias("value")).write.mode("overwrite").text(path)
+    vectors.select(line.alias("value")).write.text(path)
 
 
 def read_sparse_vectors(spark: SparkSession, path: str, key: str = "reviewId") -> DataFrame:

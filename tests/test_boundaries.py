@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.operators import feed, tfidf
-from quill.plans import features, reviews, text
+from quill.plans import feed as feed_jobs
+from quill.plans import features, models, reviews, text
 from quill.sources import csv
 
 # Made-up reviews, whole and damaged.
@@ -92,3 +93,29 @@ def test_split_covers_the_chosen_reviews_without_their_texts(spark, sf001):
     ids = [r.reviewId for r in reviews.top_author_reviews(spark, sf001).select("reviewId").collect()]
     assert sorted(r.reviewid for r in split.collect()) == sorted(ids)
     assert "reviewText" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deliveries_merged_in_turn_all_survive(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
+    tables = {}
+    for half in (0, 1):
+        tables[half] = str(tmp_path / f"delivery-{half}")
+        part = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(2)) == half)
+        part.write.parquet(f"{tables[half]}/feed_lines.parquet")
+    spark.read.parquet(f"{sf0001}/review_records.parquet").write.parquet(f"{tables[0]}/review_records.parquet")
+
+    def merge(data, name, before=None):
+        rows = feed_jobs.upsert_reviews_from_feed(spark, data, str(tmp_path / name), before)
+        return sorted(map(str, rows.collect()))
+
+    merge(tables[0], "first")
+    second = merge(tables[1], "second", str(tmp_path / "first"))
+    assert second == merge(tables[1], "again", str(tmp_path / "second"))
+    assert second == merge(sf0001, "at-once")
+
+
+def test_a_saved_model_is_where_the_caller_wants_it(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    predicted = models.train_author_model(spark, sf001, path, max_iter=5).select("label", "prediction")
+    scored = models.evaluate_author_model(spark, sf001, path)
+    assert scored.count() > 0 and predicted.count() > 0
