@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..schemas import FEATURE_COLUMNS
+from ..schemas import FEATURE_COLUMNS, SENTIMENT_PREDICTORS
 
 
 def split_label(
@@ -63,3 +63,40 @@ def top_terms_per_author(
         F.substring(F.col("name"), prefix + 1, 1 << 20).alias("term"),
         "mean_weight",
     )
+
+
+def author_shares(rows: DataFrame, label: str = "reviewerid", terms: str = "tfidf") -> DataFrame:
+    """(feature, author_share): the share of each predictor's variance that lies
+    between authors, from 0.0 (tells nothing) to 1.0 (tells them apart).
+
+    ``terms`` is the map of TF-IDF values.  Each task sums up its rows by author
+    and feature; the last steps see one row per author and feature.  A predictor
+    with one value throughout, or rows of one author, give exactly 0.0.
+    """
+    plain = F.array(
+        *[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in SENTIMENT_PREDICTORS]
+    )
+    weights = F.transform(
+        F.map_entries(terms), lambda e: F.struct(e["key"].alias("feature"), e["value"].alias("value"))
+    )
+    per_author = (
+        rows.select(label, F.inline(F.concat(plain, weights)))
+        .groupBy(label, "feature")
+        .agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    )
+    feature = Window.partitionBy("feature")
+    overall = F.sum(F.col("n") * F.col("mean")).over(feature) / F.sum("n").over(feature)
+    between = F.sum(F.col("n") * F.pow(F.col("mean") - F.col("overall"), 2))
+    within = F.sum(F.col("n") * F.col("variance"))
+    one_value = (F.min("low") == F.max("high")) | (F.count(F.lit(1)) == 1)
+    return (
+        per_author.withColumn("overall", overall)
+        .groupBy("feature")
+        .agg(F.when(one_value, 0.0).otherwise(between / (between + within)).alias("author_share"))
+    )

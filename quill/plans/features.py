@@ -13,7 +13,6 @@ from .. import settings
 from ..functions.text import normalize_text as normalize
 from ..functions.votes import helpful_rate
 from ..operators import constraints, records, sentiment, tfidf, training
-from ..operators.partitioning import spread
 from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables
 from . import reviews
@@ -117,7 +116,7 @@ def selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         chosen = reviews.top_author_reviews(spark, data_dir)
         feats = sentiment.review_features(chosen, lexicon)
         return feats.join(selected_corpus_of(chosen), "reviewId")
-    flagged = spread(reviews.chosen_flagged(spark, data_dir)).withColumn(
+    flagged = reviews.chosen_flagged(spark, data_dir).withColumn(
         "reviewText", F.when(F.col("_chosen"), F.col("reviewText"))
     )
     scored = sentiment.with_sentiment(flagged, lex, key=None).withColumn(
@@ -213,7 +212,7 @@ def chosen_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     The chosen rows are the same set the feature table selects.  Their text
     is normalised right after the scan; other rows travel through the
     numbering shuffle without text."""
-    flagged = spread(reviews.chosen_flagged(spark, data_dir)).withColumn(
+    flagged = reviews.chosen_flagged(spark, data_dir).withColumn(
         "text", F.when(F.col("_chosen"), normalize(F.col("reviewText")))
     ).withColumn("reviewText", F.lit(None).cast("string"))
     numbered = records.number_reviews(flagged, carry=["_chosen", "text"])
@@ -312,6 +311,12 @@ def build_training_table(spark: SparkSession, data_dir: str, out: str | None = N
     return rows.orderBy("reviewid")
 
 
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature tells the chosen authors apart."""
+    rows, _ = training_rows(spark, data_dir)
+    return training.author_shares(rows)
+
+
 def training_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id and author of the training table's rows, found without reading texts."""
     rows = reviews.top_author_reviews(spark, data_dir)
@@ -370,10 +375,12 @@ def author_style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = reviews.chosen_flagged(spark, data_dir).where(
         F.col("_chosen") & F.col("unixReviewTime").isNotNull()
     )
+    # Rows at one place in the dump are copies of each other, so it serves as key.
+    place = F.struct("src_file", "src_line").alias("_place")
     scored = sentiment.with_sentiment(
-        spread(flagged.select("reviewerID", "helpful", "overall", "unixReviewTime", "reviewText")),
+        flagged.select("reviewerID", "helpful", "overall", "unixReviewTime", "reviewText", place),
         tables.lexicon(spark, data_dir),
-        key=None,
+        key="_place",
     )
     # The day in UTC, whatever the session's time zone.
     day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import settings
 from ..operators import authors, records
+from ..operators.partitioning import spread
 from ..operators.sentiment import is_feature_eligible
 from ..schemas import NUMBERED_REVIEW
 from ..sources import jsonl, tables
@@ -53,11 +54,6 @@ def helpful_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.helpful_rates(numbered(spark, data_dir))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered reviews that get a feature row (author, stars, vote pair)."""
-    return numbered(spark, data_dir).where(is_feature_eligible())
-
-
 def _eligible_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting needs only the author: the scan reads three columns.
     recs = tables.review_records(spark, data_dir)
@@ -89,13 +85,14 @@ def top_authors(
 def chosen_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump rows with ``_chosen``: the row is a feature row of a chosen author.
 
-    The chosen authors (at most k rows) are broadcast, so flagging is a map
-    stage.  Callers null the heavy columns of rows that are not chosen
-    before numbering, so the numbering shuffle carries text only for the
-    chosen authors' rows.
+    The chosen authors (at most k rows) are found once and broadcast, so
+    flagging is a map stage.  Callers null the heavy columns of rows that are
+    not chosen before numbering, so the numbering shuffle carries text only
+    for the chosen authors' rows.
     """
-    recs = tables.review_records(spark, data_dir)
-    top = top_authors(spark, data_dir).select(
+    settings.shared_dir(spark)
+    recs = spread(tables.review_records(spark, data_dir))
+    top = top_authors(spark, data_dir).checkpoint().select(
         F.col("reviewerId").alias("reviewerID"), F.lit(True).alias("_top")
     )
     flagged = recs.join(F.broadcast(top), "reviewerID", "left")

@@ -1,37 +1,62 @@
 """Reading the delivered JSON-lines dump into review records.
 
-Each dump file is read whole and split into lines, so every row gets its
-file name and 1-based line number (``src_file``, ``src_line``) exactly: the
-dump order that numbering follows.  A file must fit in one task, which the
-delivery keeps small (a fixed number of lines per file).  Lines are parsed
-with the declared review schema; in ``FAILFAST`` mode a malformed line
-aborts the read.
+Every row gets its file and 1-based line number (``src_file``, ``src_line``):
+the dump order that numbering follows.  Files are read in splits, so a file may
+have any size.  A split's lines are counted first; a line's number is its place
+in its split plus the lines of the file's earlier splits.  Lines are parsed with
+the declared review schema; in ``FAILFAST`` mode a malformed line aborts the read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import RAW_REVIEW, REVIEW_RECORD_FIELDS
+from ..settings import shared_dir
+
+
+def _name_below(path: str) -> Column:
+    """A file's path below the folder ``path``, or below the fixed part of a glob."""
+    fixed = re.split(r"[*?\[{]", path)[0]
+    root = path if fixed == path else fixed.rpartition("/")[0]
+    root = re.sub(r"^\w+:/*", "/", root.rstrip("/"))
+    full = F.col("_metadata.file_path")
+    below = F.regexp_extract(full, f"^.*?{re.escape(root)}/(.+)$", 1)
+    return F.when(below != "", below).when(full.endswith(root), F.col("_metadata.file_name")).otherwise(full)
 
 
 def dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(src_file, src_line, line) for every line of every file at ``path``."""
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .load(path)
-        .select("value", F.col("_metadata.file_name").alias("src_file"))
+    """(src_file, src_line, line) for every line of every file at ``path``.
+
+    The lines are written once to the shared checkpoint folder, so that counting
+    and numbering see the same splits.
+    """
+    shared_dir(spark)
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            _name_below(path).alias("src_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            # Rises by one from line to line within a split.
+            F.monotonically_increasing_id().alias("_order"),
+            F.col("value").alias("line"),
+        )
+        .checkpoint()
     )
-    split = files.select("src_file", F.split(F.col("value"), "\n").alias("_lines"))
-    lines = split.select(
-        "src_file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "line")
+    splits = lines.groupBy("src_file", "_start").agg(
+        F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
-    # A final newline leaves one empty piece after the last line.
-    return lines.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "src_file", (F.col("_pos") + 1).cast("bigint").alias("src_line"), "line"
+    earlier = Window.partitionBy("src_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    shifts = splits.select("src_file", "_start", (before - F.col("_first") + 1).alias("_shift"))
+    return lines.join(shifts, ["src_file", "_start"]).select(
+        "src_file", (F.col("_order") + F.col("_shift")).alias("src_line"), "line"
     )
 
 

@@ -18,7 +18,7 @@ def test_feature_job_scores_in_row(spark, sf001):
 def test_chosen_authors_are_broadcast(spark, sf001):
     plan = _plan(reviews.top_author_reviews(spark, sf001))
     assert "BroadcastHashJoin" in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "TakeOrderedAndProject" in _plan(reviews.top_authors(spark, sf001))
 
 
 def test_duplicate_check_does_not_shuffle_text(spark, sf001):

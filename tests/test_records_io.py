@@ -233,3 +233,71 @@ def test_feed_lateness(spark):
     r = feed.lateness_report(feed.classify_feed_lines(lines)).first()
     assert (r.files, r.reviews, r.late_reviews, r.late_files) == (2, 3, 1, 1)
     assert r.max_late_days == 400
+
+
+def test_ids_when_files_span_many_blocks(spark):
+    rows = [(f"f{f}.json", line) for f in range(3) for line in range(1, 101 + f)] + [("f1.json", 50)]
+    df = spark.createDataFrame(rows, "src_file string, src_line bigint").repartition(5)
+    out = sorted(numbering.assign_ids(df, lines_per_block=7).collect(), key=lambda r: r.reviewId)
+    assert [r.reviewId for r in out] == list(range(len(rows)))
+    assert [(r.src_file, r.src_line) for r in out] == sorted(rows)
+
+
+def test_raw_dump_lines_across_splits_and_folders(spark):
+    from quill.sources.dump import dump_lines
+
+    d = tempfile.mkdtemp(prefix="quill-dump-splits-")
+    # Invented lines; both folders hold a file of the same name.
+    files = {f"{x}/part-0.json": [f"{x}{i}" * (i % 9) for i in range(400)] for x in "ab"}
+    for x in "ab":
+        os.mkdir(f"{d}/{x}")
+    _write_dump(d, files)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        for path in (d, f"{d}/*/part-*.json"):
+            got = sorted((r.src_file, r.src_line, r.line) for r in dump_lines(spark, path).collect())
+            assert got == [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_author_shares_equal_their_definition(spark):
+    import numpy as np
+
+    from quill.operators.training import author_shares
+    from quill.schemas import SENTIMENT_PREDICTORS
+
+    # Invented rows of three authors; 'stars' has one value throughout.
+    rng = np.random.default_rng(3)
+    authors = ["a"] * 5 + ["b"] * 9 + ["c"] * 2
+    values = {c: rng.normal(size=16) for c in SENTIMENT_PREDICTORS} | {"stars": np.full(16, 0.1)}
+    words = rng.random(16)
+    rows = [
+        (a, *[float(values[c][i]) for c in SENTIMENT_PREDICTORS], {"tfidf_x": float(words[i])})
+        for i, a in enumerate(authors)
+    ]
+    columns = ", ".join(f"{c} double" for c in SENTIMENT_PREDICTORS)
+    df = spark.createDataFrame(rows, f"reviewerid string, {columns}, tfidf map<string,double>").repartition(4)
+    got = {r.feature: r.author_share for r in author_shares(df).collect()}
+    assert got.keys() == {*SENTIMENT_PREDICTORS, "tfidf_x"}
+    assert got["stars"] == 0.0
+    for name, x in (values | {"tfidf_x": words}).items():
+        if name != "stars":
+            groups = [x[[i for i, b in enumerate(authors) if b == a]] for a in "abc"]
+            between = sum(len(g) * (g.mean() - x.mean()) ** 2 for g in groups)
+            assert got[name] == pytest.approx(between / ((x - x.mean()) ** 2).sum())
+    alone = author_shares(df.where("reviewerid = 'a'")).collect()
+    assert len(alone) == 11 and all(r.author_share == 0.0 for r in alone)
+
+
+def test_style_drift_is_the_same_with_a_joined_lexicon(spark, sf001, monkeypatch):
+    from quill.operators import sentiment
+
+    def rows():
+        found = features.author_style_drift(spark, sf001).collect()
+        return sorted([round(x, 9) if isinstance(x, float) else x for x in r] for r in found)
+
+    embedded = rows()
+    monkeypatch.setattr(sentiment, "load_lexicon", lambda *_: None)
+    assert embedded and rows() == embedded
