@@ -13,6 +13,8 @@ Decoding copies the tokens' bytes out of one table by offset and length.
 from __future__ import annotations
 
 import json
+from array import array
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -26,8 +28,10 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 # Encoded words after which a task forgets those that it hasn't met since the
 # last time, and the longest word that it keeps.
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
+# Token pairs whose compatibility a task remembers before it starts anew.
+CACHED_PAIRS = 1_000_000
 
 _NEVER = 1 << 30
 
@@ -43,6 +47,30 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+class _Recent:
+    """Results of a function of short strings, kept while they are in use."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self.make = make
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def joined(self, keys: list[str]) -> bytes:
+        """The results for all keys, one after the other."""
+        found = list(map(self.known.get, keys))
+        if None in found:
+            found = [self._get(k) if f is None else f for k, f in zip(keys, found, strict=True)]
+        return b"".join(found)
+
+    def _get(self, key: str) -> bytes:
+        result = self.known.get(key) or self.older.get(key) or self.make(key)
+        if len(key) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_WORDS:
+                self.known, self.older = {}, self.known
+            self.known[key] = result
+        return result
+
+
 class Vocabulary:
     """Tokens, merge ranks and special tokens of a byte-level tokenizer file's text."""
 
@@ -87,8 +115,7 @@ class Vocabulary:
             self.shorter[i] = by_bytes[key[:cut]] if cut else -1
 
         self.fits: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
+        self.words = _Recent(self._word_ids)
         self.special = special
         names = sorted(special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, names)) or r"(?!)")
@@ -117,6 +144,8 @@ class Vocabulary:
                 a_ends, a = self.made_at[a], self.parts[a][1]
             else:
                 b_ends, b = self.made_at[b], self.parts[b][0]
+        if len(self.fits) >= CACHED_PAIRS:
+            self.fits.clear()
         self.fits[left << 32 | right] = fits
         return fits
 
@@ -152,23 +181,14 @@ class Vocabulary:
         return found
 
     def _word_ids(self, word: str) -> bytes:
-        ids = self.older_words.get(word)
-        if ids is None:
-            ids = np.array(self.encode_word(word.encode().decode("latin-1")), np.int32).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self.words) >= CACHED_WORDS:
-                self.older_words = self.words.copy()
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+        return array("i", self.encode_word(word.encode().decode("latin-1"))).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, special tokens' strings included."""
-        known, found, at = self.words, [], 0
+        found, at = [], 0
         marks = [(m.start(), m.end()) for m in self.special_pattern.finditer(text)]
         for start, end in [*marks, (len(text), len(text))]:
-            for word in self.word_pattern.findall(text[at:start] if marks else text):
-                found.append(known.get(word) or self._word_ids(word))
+            found.append(self.words.joined(self.word_pattern.findall(text[at:start] if marks else text)))
             if end > start:
                 found.append(np.int32(self.special[text[start:end]]).tobytes())
             at = end
