@@ -311,7 +311,7 @@ def wrappers(seen: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
     """``pages`` with the column ``text``: the article of the whole ``html``.
 
-    Its blocks are joined by line breaks, in page order.  Null and empty pages
+    Its blocks are joined by two line breaks, in page order.  Null and empty pages
     give an empty text.  Pages whose URL names no host are taken as one host.
     A busy host makes no large group: pages are summed up before they are
     brought together, and are joined with their host's short list of slots.
@@ -341,7 +341,7 @@ def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
         texts = []
         for page, own in zip(html, slots.to_pylist(), strict=True):
             kept = set(own or ())
-            texts.append("\n".join(t for p, t in blocks(page.as_py()) if " ".join(p) in kept))
+            texts.append("\n\n".join(t for p, t in blocks(page.as_py()) if " ".join(p) in kept))
         return pa.array(texts, pa.string())
 
     joined = hosted.join(chosen, "_host", "left")

@@ -229,8 +229,8 @@ def test_main_text_of_two_layouts(spark):
     rows = [(f"http://{h}.org/{i}", t.format(i)) for h, t in (("a", plain), ("b", marked)) for i in range(4)]
     rows += [(None, None), ("http://c.org", ""), ("http://d.org", "<" * 9000), ("http://e.org", "<div>" * 900 + "deep")]
     got = {r.url: r.text for r in html.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
-    assert got["http://a.org/1"] == "Title 1\nOne & 1\nTwo bold line\na\nb 1"
-    assert got["http://b.org/2"] == "Head 2\nBody"
+    assert got["http://a.org/1"] == "Title 1\n\nOne & 1\n\nTwo bold line\n\na\n\nb 1"
+    assert got["http://b.org/2"] == "Head 2\n\nBody"
     assert got[None] == got["http://c.org"] == "" and got["http://e.org"] == "deep"
 
 
