@@ -237,19 +237,20 @@ def is_aside(path: tuple[str, ...]) -> bool:
     return False
 
 
-def article_slots(wrapper: list[Node], held: dict[str, tuple[int, bool]]) -> list[str]:
-    """The slots that hold the article.
+def in_main(path: tuple[str, ...]) -> bool:
+    """Whether a text lies in an element that is made for the main text."""
+    return any(map(_is_main, path)) and not is_aside(path)
+
+
+def varying_slots(wrapper: list[Node], held: dict[str, tuple[int, bool]]) -> list[str]:
+    """The slots that hold the article on pages without an element for the main text.
 
     ``held`` gives the characters of text in each slot, and whether the text
-    differs from page to page.  If some slots lie in an element that is made for
-    the main text, these are taken; otherwise all whose text varies, and all
+    differs from page to page.  These are all slots whose text varies, and all
     inside the element that holds most of it.
     """
     known = {" ".join(path): path for path in slots(wrapper)}
-    own = {key: path for key, path in known.items() if not is_aside(path)}
-    main = [key for key, path in own.items() if any(map(_is_main, path))]
-    if sum(held.get(key, (0, True))[0] for key in main):
-        return main
+    own = {key: path for key, path in known.items() if not is_aside(path) and not in_main(path)}
     varied = [key for key in own if held.get(key, (0, True))[1]]
     if not varied:
         return list(own)
@@ -311,8 +312,9 @@ def wrappers(seen: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
     """``pages`` with the column ``text``: the article of the whole ``html``.
 
-    Its blocks are joined by two line breaks, in page order.  Null and empty pages
-    give an empty text.  Pages whose URL names no host are taken as one host.
+    Its blocks are joined by two line breaks, in page order.  A page with text in an
+    element made for the main text gives that; another gives what varies on its
+    host.  Null and empty pages give an empty text.  Pages whose URL names no host are taken as one host.
     A busy host makes no large group: pages are summed up before they are
     brought together, and are joined with their host's short list of slots.
     """
@@ -329,7 +331,7 @@ def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
     def choose(wrapper: pa.Array, held: pa.Array) -> pa.Array:
         rows = zip(wrapper.to_pylist(), held.to_pylist(), strict=True)
         return pa.array(
-            [article_slots(json.loads(w), {s["slot"]: (s["chars"], s["varies"]) for s in h or ()}) for w, h in rows],
+            [varying_slots(json.loads(w), {s["slot"]: (s["chars"], s["varies"]) for s in h or ()}) for w, h in rows],
             pa.list_(pa.string()),
         )
 
@@ -340,8 +342,9 @@ def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
     def extract(html: pa.Array, slots: pa.Array) -> pa.Array:
         texts = []
         for page, own in zip(html, slots.to_pylist(), strict=True):
-            kept = set(own or ())
-            texts.append("\n\n".join(t for p, t in blocks(page.as_py()) if " ".join(p) in kept))
+            kept, found = set(own or ()), list(blocks(page.as_py()))
+            main = [t for p, t in found if in_main(p)]
+            texts.append("\n\n".join(main or [t for p, t in found if " ".join(p) in kept]))
         return pa.array(texts, pa.string())
 
     joined = hosted.join(chosen, "_host", "left")

@@ -234,6 +234,15 @@ def test_main_text_of_two_layouts(spark):
     assert got[None] == got["http://c.org"] == "" and got["http://e.org"] == "deep"
 
 
+def test_layouts_of_one_host_are_told_apart(spark):
+    # Made up for the test: both layouts on one host, and on pages without a host.
+    layouts = ["<nav>x</nav><article><p>Story {0}</article>", "<nav>x</nav><div><h1>Head {0}</h1><p>Old story {0}</div>"]
+    rows = [(f"{site}{i}", layouts[i % 2].format(i)) for site in ("http://a.org/", "page") for i in range(6)]
+    got = {r.url: r.text for r in html.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    texts = ["Story {0}", "Head {0}\n\nOld story {0}"]
+    assert got == {f"{site}{i}": texts[i % 2].format(i) for site in ("http://a.org/", "page") for i in range(6)}
+
+
 def test_wrappers_align_optional_parts():
     one = html.expression([("a",), ("b", "c")])
     other = html.expression([("a",), ("x",), ("b",), ("b", "c")])
