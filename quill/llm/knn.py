@@ -71,15 +71,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vector: str = "embedding
     wrap around.
     """
     vectors = vectors.where(usable(F.col(vector)))
-    size = vectors.agg(
-        F.max(F.size(vector)).alias("width"), F.count("*").alias("rows"), F.count_if(is_query).alias("queries")
-    ).first()
+    size = vectors.agg(F.max(F.size(vector)).alias("width"), F.count_if(is_query).alias("queries")).first()
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if not size.queries:
         return empty
     width = max(size.width, 1)
-    data = scaled(vectors, vector, width, scale)
-    queries = scaled(vectors.where(is_query), vector, width, scale).groupBy("vec_id").agg(F.min("v").alias("v"))
+
+    def single(rows: DataFrame) -> DataFrame:
+        return scaled(rows, vector, width, scale).groupBy("vec_id").agg(F.min("v").alias("v"))
+
+    # Copies of a vector must not pass for several partners, so they go first.
+    data = single(vectors).checkpoint()
+    queries = single(vectors.where(is_query))
 
     # Pivots are queries, landmarks any vectors: those with the smallest hashes.
     def some(rows: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vector: str = "embedding
         in_cell = [[i for i, (g, _) in enumerate(groups) if g.cell == c.cell] for c in cells]
         return pa.array([[g for j in np.flatnonzero(row) for g in in_cell[j]] for row in needed], pa.list_(pa.int32()))
 
-    blocks = -(-size.rows // BLOCK_VECTORS)
+    blocks = -(-data.count() // BLOCK_VECTORS)
     sent = data.select(
         F.explode(F.arrow_udf(wanted, "array<int>")("v")).alias("group"),
         F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
@@ -143,10 +146,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, vector: str = "embedding
     )
 
     def solve(asked: pa.Table, sent: pa.Table) -> pa.Table:
-        sent = sent.sort_by([("vec_id", "ascending"), ("v", "ascending")])
+        sent = sent.sort_by("vec_id")
         ids, x = sent["vec_id"].to_numpy(), _matrix(sent["v"], width)
-        single = np.append(True, ids[1:] != ids[:-1])[: len(ids)]
-        ids, x = ids[single], x[single]
         query_ids, q = asked["vec_id"].to_numpy(), _matrix(asked["v"], width)
         found: list[tuple[np.ndarray, ...]] = []
         for i in range(0, len(q) if len(ids) else 0, 64):

@@ -196,6 +196,15 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert got == expected
 
 
+def test_repeated_rows_count_as_one_vector(spark):
+    vectors = {i: [10.0 - i, 1.0] for i in range(11)}
+    rows = [(i, v) for i, v in vectors.items() for _ in range(6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r) for r in knn.top_k(table, F.col("vec_id") == 0, 5, scale=1.0).collect()}
+    scored = sorted((-sum(a * b for a, b in zip(vectors[0], v, strict=True)), i) for i, v in vectors.items() if i)
+    assert got == {(0, r + 1, i, -s) for r, (s, i) in enumerate(scored[:5])}
+
+
 def test_decontamination_finds_altered_passages(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(2000)]
