@@ -186,10 +186,11 @@ def identify(text: Column | str, model: Model, docs: DataFrame) -> Column:
             span = slice(part.first, part.first + len(part))
             best[span] = counts.argmax(0)
             scores[span] = counts.max(0) / np.maximum(counts.sum(0), 1e-9)
-            plain = np.flatnonzero(total == 0)  # no two letters in a row
-            for i in plain + part.first:
+            # Bytes beyond ASCII can be letters or not: without a letter of ASCII, look closer.
+            ascii_letters = np.append(0, np.cumsum((part.lower >= 97) & (part.lower <= 122)))[part.bounds]
+            for i in np.flatnonzero(np.diff(ascii_letters) == 0) + part.first:
                 if not _has_letter(column[int(i)].as_py()):
-                    best[i] = -1
+                    best[i], scores[i] = -1, 0
         names = pa.array([*model.languages, UNDETERMINED])
         chosen = names.take(pa.array(np.where(best < 0, len(model.languages), best)))
         return pa.StructArray.from_arrays([chosen, pa.array(scores)], ["lang", "score"])

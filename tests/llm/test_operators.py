@@ -271,9 +271,11 @@ def test_language_of_unseen_texts(spark):
     docs = spark.createDataFrame(known, f"{DOC}, lang string")
     model = language.train(docs)
     new = [(i, text(lang), lang) for i, lang in enumerate(["xx", "yy"] * 10)] + [(50, None, "und"), (51, "12 !?", "und")]
+    new += [(60 + i, t, "und") for i, t in enumerate(["😀🎉 👍", "£20", "€ 5,00 – €€ 9…", "———"])] + [(70, "éau 5 €", "yy")]
     table = spark.createDataFrame(new, f"{DOC}, truth string")
     found = table.select("truth", language.identify("text", model, docs).alias("f")).collect()
     assert all(r.f.lang == r.truth and 0 <= r.f.score <= 1 for r in found)
+    assert {r.f.score for r in found if r.truth == "und"} == {0}
     nothing = language.train(docs.limit(0))
     assert table.select(language.identify("text", nothing, docs).alias("f")).where("f.lang != 'und'").count() == 0
 
