@@ -1,18 +1,13 @@
-"""Main text of web pages, by wrappers inferred for every host.
-
-Each page is read as a stream of tags and texts.  Neighbouring elements of the
-same kind are taken together as a repeated group, and the streams of a host are
-aligned one after another: what only some of them have becomes an optional
-group, and texts become slots.  The result is a union-free expression, the
-host's wrapper.  Its slots are then judged by the elements around them, and by
-how much text they hold and whether it varies; every page gives the texts of the
-slots that belong to the article.
+"""Main text of web pages, told from the template that a host's pages share.
+
+Each page is read as a stream of tags and texts.  A text is judged by the elements
+around it, and by whether it recurs in the same place on most of the host's
+pages; every page gives the texts that belong to its article.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -57,8 +52,7 @@ ASIDE_NAMES = frozenset(
 LAYOUT_NAMES = frozenset("nav navbar menu sidebar aside footer banner widget".split())
 MAIN_NAMES = frozenset("main articlebody".split())
 
-TEXT = "#"
-# Elements around a text that tell slots apart; further ones inside don't.
+# Elements around a text that are looked at; further ones inside aren't.
 DEPTH = 64
 
 
@@ -155,66 +149,6 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-# An expression is a list of nodes: [signature, repeated, optional, nodes inside].
-Node = list
-
-
-def merged(one: list[Node], other: list[Node]) -> list[Node]:
-    """The smallest expression that both expressions fit, found by alignment.
-
-    Nodes of the same signature are matched in order, as many as possible;
-    nodes without a partner become optional.
-    """
-    n, m = len(one), len(other)
-    best = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        for j in range(m - 1, -1, -1):
-            same = one[i][0] == other[j][0]
-            best[i][j] = 1 + best[i + 1][j + 1] if same else max(best[i + 1][j], best[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < n or j < m:
-        if i < n and j < m and one[i][0] == other[j][0]:
-            a, b = one[i], other[j]
-            out.append([a[0], a[1] or b[1], a[2] or b[2], merged(a[3], b[3])])
-            i, j = i + 1, j + 1
-        elif j == m or (i < n and best[i + 1][j] >= best[i][j + 1]):
-            out.append([one[i][0], one[i][1], True, one[i][3]])
-            i += 1
-        else:
-            out.append([other[j][0], other[j][1], True, other[j][3]])
-            j += 1
-    return out
-
-
-def expression(paths: list[tuple[str, ...]]) -> list[Node]:
-    """The expression of one page, given the elements around each of its texts.
-
-    An element that has occurred before in the same place is a repetition of it,
-    together with what stood between the two.
-    """
-    root: list[Node] = []
-    for path in paths:
-        level = root
-        for name in (*path, TEXT):
-            node = next((x for x in level if x[0] == name), None)
-            if node is None:
-                node = [name, False, False, []]
-                level.append(node)
-            elif name == TEXT or node is not level[-1]:
-                node[1] = True
-            level = node[3]
-    return root
-
-
-def slots(wrapper: list[Node], around: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
-    """The elements around every text slot of a wrapper."""
-    for name, _, _, inside in wrapper:
-        if name == TEXT:
-            yield around
-        else:
-            yield from slots(inside, (*around, name))
-
-
 def _is_main(name: str) -> bool:
     tag, *words = name.split(".")
     return tag in ("article", "main") or (
@@ -237,115 +171,72 @@ def is_aside(path: tuple[str, ...]) -> bool:
     return False
 
 
-def in_main(path: tuple[str, ...]) -> bool:
-    """Whether a text lies in an element that is made for the main text."""
-    return any(map(_is_main, path)) and not is_aside(path)
+def _key(path: tuple[str, ...], text: str) -> int:
+    """A hash of a text and of the tags around it."""
+    tags = "/".join(name.partition(".")[0] for name in path)
+    return xxhash.xxh64_intdigest(f"{tags} {text}".encode()) >> 1
 
 
-def varying_slots(wrapper: list[Node], held: dict[str, tuple[int, bool]]) -> list[str]:
-    """The slots that hold the article on pages without an element for the main text.
+def article(page: str | None, recurring: frozenset[int]) -> list[str]:
+    """The texts of a page that belong to its article, in order.
 
-    ``held`` gives the characters of text in each slot, and whether the text
-    differs from page to page.  These are all slots whose text varies, and all
-    inside the element that holds most of it.
+    ``recurring`` has the keys of texts that recur on the host's pages.  If the page
+    has text in an element made for the main text, that is taken.  Otherwise it is
+    every text that doesn't recur, and all inside the element that holds most of them.
     """
-    known = {" ".join(path): path for path in slots(wrapper)}
-    own = {key: path for key, path in known.items() if not is_aside(path) and not in_main(path)}
-    varied = [key for key in own if held.get(key, (0, True))[1]]
-    if not varied:
-        return list(own)
-    most = own[max(varied, key=lambda key: held.get(key, (0, True))[0])]
-    return [key for key, path in own.items() if key in varied or (most and path[: len(most)] == most)]
-
-
-# Expressions that one task aligns at a time.
-_ALIGNED = 200
-
-
-def _aligned(table: pa.Table) -> pa.Table:
-    found: list[Node] | None = None
-    for text in sorted(table["wrapper"].to_pylist()):
-        found = json.loads(text) if found is None else merged(found, json.loads(text))
-    return pa.table({"host": table["host"][:1], "wrapper": pa.array([json.dumps(found)])})
-
-
-def outlines(pages: DataFrame) -> DataFrame:
-    """For the ``host`` and ``html`` of each page: ``host``, ``wrapper`` and ``held``.
-
-    ``wrapper`` is the page's own expression, as JSON, and ``held`` lists for each
-    of its slots the characters of text and a hash of them.
+    found = [(path, text) for path, text in blocks(page) if not is_aside(path)]
+    if main := [text for path, text in found if any(map(_is_main, path))]:
+        return main
+    own = [_key(path, text) not in recurring for path, text in found]
+    held: Counter[tuple[str, ...]] = Counter()
+    for (path, text), is_own in zip(found, own, strict=True):
+        held[path] += len(text) * is_own
+    most = max(held, key=held.__getitem__, default=())
+    if not held[most]:
+        return [text for _, text in found]
+    return [
+        text for (path, text), is_own in zip(found, own, strict=True) if is_own or (most and path[: len(most)] == most)
+    ]
+
+
+def recurring_texts(pages: DataFrame) -> DataFrame:
+    """For the ``host`` and ``html`` of pages: ``host`` and ``recurring``.
+
+    ``recurring`` has the keys of all texts that stand on more than half of the
+    host's different pages, and on two at least.  So it has at most twice as many
+    entries as a page has texts on average, however many pages the host has.
     """
 
-    def outline(column: pa.Array) -> pa.Array:
-        shapes, held = [], []
-        for page in column:
-            paths, texts = [], {}
-            for path, text in blocks(page.as_py()):
-                paths.append(path)
-                texts.setdefault(" ".join(path), []).append(text)
-            shapes.append(json.dumps(expression(paths)))
-            joined = {slot: "\n".join(t) for slot, t in texts.items()}
-            held.append(
-                [(slot, len(t), xxhash.xxh64_intdigest(t.encode()) >> 1) for slot, t in joined.items()]
-            )
-        slot = pa.struct([("slot", pa.string()), ("chars", pa.int64()), ("text", pa.int64())])
-        return pa.StructArray.from_arrays([pa.array(shapes), pa.array(held, pa.list_(slot))], ["wrapper", "held"])
-
-    kind = "struct<wrapper: string, held: array<struct<slot: string, chars: bigint, text: bigint>>>"
-    return pages.select("host", F.arrow_udf(outline, kind)("html").alias("o")).select("host", "o.*")
-
-
-def wrappers(seen: DataFrame) -> DataFrame:
-    """One ``wrapper`` for each ``host``, from its pages' own expressions.
-
-    Only distinct expressions of a host are aligned, a bounded number in one task,
-    until each host has one wrapper.
-    """
-    found = seen.select("host", "wrapper").distinct().checkpoint()
-    while (most := found.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
-        part = F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // _ALIGNED))).alias("part")
-        grouped = found.select("host", "wrapper", part).groupBy("host", "part")
-        found = grouped.applyInArrow(_aligned, "host string, wrapper string").distinct().checkpoint()
-    return found
+    def keys(column: pa.Array) -> pa.Array:
+        found = [{_key(p, t) for p, t in blocks(page.as_py()) if not is_aside(p)} for page in column]
+        return pa.array([sorted(f) for f in found], pa.list_(pa.int64()))
+
+    texts = pages.select("host", F.arrow_udf(keys, "array<bigint>")("html").alias("texts"))
+    different = texts.where(F.size("texts") > 0).distinct()
+    # A null stands on every page, so its count is that of the pages.
+    each = different.select("host", F.explode(F.concat("texts", F.array(F.lit(None).cast("long")))).alias("text"))
+    counts = each.groupBy("host", "text").agg(F.count("*").alias("n")).where("n >= 2").checkpoint()
+    totals = counts.where("text is null").select("host", F.col("n").alias("pages"))
+    common = counts.where("text is not null").join(totals, "host").where("2 * n > pages")
+    return common.groupBy("host").agg(F.collect_list("text").alias("recurring"))
 
 
 def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
     """``pages`` with the column ``text``: the article of the whole ``html``.
 
     Its blocks are joined by two line breaks, in page order.  A page with text in an
-    element made for the main text gives that; another gives what varies on its
-    host.  Null and empty pages give an empty text.  Pages whose URL names no host are taken as one host.
-    A busy host makes no large group: pages are summed up before they are
-    brought together, and are joined with their host's short list of slots.
+    element made for the main text gives that; another gives what is its own among
+    its host's pages.  Null and empty pages give an empty text.  Pages whose URL
+    names no host are taken as one host.  A busy host makes no large group: its
+    texts are counted one by one, and only a short list of them joins its pages.
     """
     hosted = pages.withColumn("_host", host_and_path(url)[0])
-    seen = outlines(hosted.select(F.col("_host").alias("host"), "html")).checkpoint()
-    held = (
-        seen.select("host", F.inline("held"))
-        .groupBy("host", "slot")
-        .agg(F.sum("chars").alias("chars"), ((F.min("text") != F.max("text")) | (F.count("*") == 1)).alias("varies"))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("slot", "chars", "varies")).alias("held"))
-    )
-
-    def choose(wrapper: pa.Array, held: pa.Array) -> pa.Array:
-        rows = zip(wrapper.to_pylist(), held.to_pylist(), strict=True)
-        return pa.array(
-            [varying_slots(json.loads(w), {s["slot"]: (s["chars"], s["varies"]) for s in h or ()}) for w, h in rows],
-            pa.list_(pa.string()),
-        )
-
-    chosen = wrappers(seen).join(held, "host", "left").select(
-        F.col("host").alias("_host"), F.arrow_udf(choose, "array<string>")("wrapper", "held").alias("_slots")
-    )
+    known = recurring_texts(hosted.select(F.col("_host").alias("host"), "html"))
+    known = known.select(F.col("host").alias("_host"), F.col("recurring").alias("_recurring"))
 
-    def extract(html: pa.Array, slots: pa.Array) -> pa.Array:
-        texts = []
-        for page, own in zip(html, slots.to_pylist(), strict=True):
-            kept, found = set(own or ()), list(blocks(page.as_py()))
-            main = [t for p, t in found if in_main(p)]
-            texts.append("\n\n".join(main or [t for p, t in found if " ".join(p) in kept]))
-        return pa.array(texts, pa.string())
+    def extract(html: pa.Array, recurring: pa.Array) -> pa.Array:
+        rows = zip(html, recurring, strict=True)
+        return pa.array(["\n\n".join(article(h.as_py(), frozenset(r.as_py() or ()))) for h, r in rows], pa.string())
 
-    joined = hosted.join(chosen, "_host", "left")
-    return joined.withColumn("text", F.arrow_udf(extract, "string")("html", "_slots")).drop("_host", "_slots")
+    joined = hosted.join(known, "_host", "left")
+    return joined.withColumn("text", F.arrow_udf(extract, "string")("html", "_recurring")).drop("_host", "_recurring")

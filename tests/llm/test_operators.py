@@ -252,12 +252,14 @@ def test_layouts_of_one_host_are_told_apart(spark):
     assert got == {f"{site}{i}": texts[i % 2].format(i) for site in ("http://a.org/", "page") for i in range(6)}
 
 
-def test_wrappers_align_optional_parts():
-    one = html.expression([("a",), ("b", "c")])
-    other = html.expression([("a",), ("x",), ("b",), ("b", "c")])
-    both = html.merged(one, other)
-    assert [(n[0], n[2]) for n in both] == [("a", False), ("x", True), ("b", False)]
-    assert set(html.slots(both)) == {("a",), ("x",), ("b",), ("b", "c")}
+def test_a_host_is_summed_up_by_few_texts(spark):
+    # Made up for the test: class names that differ on every page, as tags and titles do.
+    page = "<div class='post tag-{0} about{0}x'><p>Story {0}, told at length</div><div class='{0}y'><p>Our shop</div>"
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(40)]
+    rows = [(f"http://a.org/{w}", page.format(w)) for w in words]
+    table = spark.createDataFrame(rows, "url string, html string")
+    assert [len(r.recurring) for r in html.recurring_texts(table.withColumn("host", F.lit("a.org"))).collect()] == [1]
+    assert {r.text for r in html.main_text(table).collect()} == {f"Story {w}, told at length" for w in words}
 
 
 def test_language_of_unseen_texts(spark):
