@@ -171,20 +171,28 @@ def is_aside(path: tuple[str, ...]) -> bool:
     return False
 
 
+# Different pages that a text must stand on to count as template wherever it is.
+# On fewer, articles may just share some words.
+TEMPLATE_PAGES = 10
+
+
 def _key(path: tuple[str, ...], text: str) -> int:
     """A hash of a text and of the tags around it."""
     tags = "/".join(name.partition(".")[0] for name in path)
     return xxhash.xxh64_intdigest(f"{tags} {text}".encode()) >> 1
 
 
-def article(page: str | None, recurring: frozenset[int]) -> list[str]:
+def article(page: str | None, recurring: frozenset[int], template: frozenset[int]) -> list[str]:
     """The texts of a page that belong to its article, in order.
 
-    ``recurring`` has the keys of texts that recur on the host's pages.  If the page
-    has text in an element made for the main text, that is taken.  Otherwise it is
+    ``recurring`` has the keys of texts that recur on the host's pages, ``template``
+    those that do so on many.  Texts of the template are left out, unless the page
+    has no others.  If it has text in an element made for the main text, that is taken.  Otherwise it is
     every text that doesn't recur, and all inside the element that holds most of them.
     """
     found = [(path, text) for path, text in blocks(page) if not is_aside(path)]
+    if template:
+        found = [(path, text) for path, text in found if _key(path, text) not in template] or found
     if main := [text for path, text in found if any(map(_is_main, path))]:
         return main
     own = [_key(path, text) not in recurring for path, text in found]
@@ -200,10 +208,11 @@ def article(page: str | None, recurring: frozenset[int]) -> list[str]:
 
 
 def recurring_texts(pages: DataFrame) -> DataFrame:
-    """For the ``host`` and ``html`` of pages: ``host`` and ``recurring``.
+    """For the ``host`` and ``html`` of pages: ``host``, ``recurring`` and ``template``.
 
     ``recurring`` has the keys of all texts that stand on more than half of the
-    host's different pages, and on two at least.  So it has at most twice as many
+    host's different pages, and on two at least; ``template`` those of them that stand on
+    ``TEMPLATE_PAGES`` at least.  So each has at most twice as many
     entries as a page has texts on average, however many pages the host has.
     """
 
@@ -218,7 +227,10 @@ def recurring_texts(pages: DataFrame) -> DataFrame:
     counts = each.groupBy("host", "text").agg(F.count("*").alias("n")).where("n >= 2").checkpoint()
     totals = counts.where("text is null").select("host", F.col("n").alias("pages"))
     common = counts.where("text is not null").join(totals, "host").where("2 * n > pages")
-    return common.groupBy("host").agg(F.collect_list("text").alias("recurring"))
+    template = F.when(F.col("n") >= TEMPLATE_PAGES, F.col("text"))
+    return common.groupBy("host").agg(
+        F.collect_list("text").alias("recurring"), F.collect_list(template).alias("template")
+    )
 
 
 def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
@@ -226,17 +238,22 @@ def main_text(pages: DataFrame, url: Column | str = "url") -> DataFrame:
 
     Its blocks are joined by two line breaks, in page order.  A page with text in an
     element made for the main text gives that; another gives what is its own among
-    its host's pages.  Null and empty pages give an empty text.  Pages whose URL
+    its host's pages.  Texts of the host's template are left out of both.  Null and empty pages give an empty text.  Pages whose URL
     names no host are taken as one host.  A busy host makes no large group: its
     texts are counted one by one, and only a short list of them joins its pages.
     """
     hosted = pages.withColumn("_host", host_and_path(url)[0])
     known = recurring_texts(hosted.select(F.col("_host").alias("host"), "html"))
-    known = known.select(F.col("host").alias("_host"), F.col("recurring").alias("_recurring"))
+    known = known.select(
+        F.col("host").alias("_host"), F.col("recurring").alias("_recurring"), F.col("template").alias("_template")
+    )
 
-    def extract(html: pa.Array, recurring: pa.Array) -> pa.Array:
-        rows = zip(html, recurring, strict=True)
-        return pa.array(["\n\n".join(article(h.as_py(), frozenset(r.as_py() or ()))) for h, r in rows], pa.string())
+    def extract(html: pa.Array, recurring: pa.Array, template: pa.Array) -> pa.Array:
+        texts = []
+        for page, *known in zip(html, recurring, template, strict=True):
+            texts.append("\n\n".join(article(page.as_py(), *(frozenset(k.as_py() or ()) for k in known))))
+        return pa.array(texts, pa.string())
 
     joined = hosted.join(known, "_host", "left")
-    return joined.withColumn("text", F.arrow_udf(extract, "string")("html", "_recurring")).drop("_host", "_recurring")
+    text = F.arrow_udf(extract, "string")("html", "_recurring", "_template")
+    return joined.withColumn("text", text).drop("_host", "_recurring", "_template")

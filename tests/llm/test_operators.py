@@ -262,6 +262,17 @@ def test_a_host_is_summed_up_by_few_texts(spark):
     assert {r.text for r in html.main_text(table).collect()} == {f"Story {w}, told at length" for w in words}
 
 
+def test_a_notice_inside_every_article_is_template(spark):
+    # Made up for the test: nothing but its recurrence tells the notice from the story.
+    page = "<article><h1>Head {0}</h1><p>Call now and save<p>Story {0}<p>{1}</article>"
+    rows = [(f"http://a.org/{i}", page.format(i, "Shared" if i % 3 == 0 else f"End {i}")) for i in range(30)]
+    rows += [(f"http://copies.org/{i}", page.format(0, "Same")) for i in range(30)]
+    got = {r.url: r.text for r in html.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got["http://a.org/3"] == "Head 3\n\nStory 3\n\nShared"
+    assert got["http://a.org/4"] == "Head 4\n\nStory 4\n\nEnd 4"
+    assert got["http://copies.org/5"] == "Head 0\n\nCall now and save\n\nStory 0\n\nSame"
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(7)
     parts = {"xx": ["tha", "ing", "her"], "yy": ["éau", "ois", "vel"]}
