@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..settings import run_dir
 from . import (
     bpe,
     chat,
@@ -21,6 +22,7 @@ from . import (
     language,
     quality,
     simhash,
+    token_files,
     toxicity,
     urls,
 )
@@ -166,3 +168,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: page_id, url, the article's text and its length in characters."""
     pages = html.main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_files(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2, out: str | None = None
+) -> DataFrame:
+    """Write all documents as files of packed token ids, and describe what they hold.
+
+    Per document, read back from the files: doc_id, start (token ids of all documents
+    before it), n_tokens with the end id, and the CRC-32 of its ids as little-endian
+    unsigned 32-bit numbers.  The files go to ``out``, or to a new shared folder.
+    """
+    words = bpe.read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    out = out or run_dir(spark, "token-files")
+    token_files.write(read(spark, data_dir, "documents"), out, words, end_id)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    found = token_files.read(spark, out).select(
+        "file", "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    return token_files.with_corpus_start(found.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
