@@ -20,6 +20,7 @@ from . import (
     html,
     knn,
     language,
+    lexical,
     quality,
     simhash,
     token_files,
@@ -187,3 +188,8 @@ def document_token_files(
         "file", "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
     return token_files.with_corpus_start(found.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k documents that fit each benchmark text best: item_id, rank, doc_id, score."""
+    return lexical.top_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k)
