@@ -21,6 +21,7 @@ from . import (
     knn,
     language,
     lexical,
+    phrases,
     quality,
     simhash,
     token_files,
@@ -193,3 +194,8 @@ def document_token_files(
 def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k documents that fit each benchmark text best: item_id, rank, doc_id, score."""
     return lexical.top_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words that belong together most."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
