@@ -107,7 +107,8 @@ def quarantine_feed_lines(lines: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def _version(priority: int, file_time: Column, file_name: Column, line_no: Column) -> Column:
+def arrival(priority: int, file_time: Column, file_name: Column, line_no: Column) -> Column:
+    """When and where a state of a review arrived; it orders the states of one review."""
     return F.struct(
         F.lit(priority).alias("p"),
         file_time.cast("timestamp").alias("t"),
@@ -122,7 +123,7 @@ def as_stored(deduped: DataFrame) -> DataFrame:
     return deduped.select(
         *RAW_REVIEW_FIELDS,
         F.lit("dump").alias("origin"),
-        _version(0, F.lit(None), F.col("src_file"), F.col("src_line")).alias("_version"),
+        arrival(0, F.lit(None), F.col("src_file"), F.col("src_line")).alias("_version"),
     )
 
 
@@ -138,7 +139,7 @@ def merge_feed(stored: DataFrame, feed_records: DataFrame) -> DataFrame:
     feed = feed_records.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull()).select(
         *RAW_REVIEW_FIELDS,
         F.lit("feed").alias("origin"),
-        _version(1, F.col("file_time"), F.col("file_name"), F.col("line_no")).alias("_version"),
+        arrival(1, F.col("file_time"), F.col("file_name"), F.col("line_no")).alias("_version"),
     )
     both = stored.select(*RAW_REVIEW_FIELDS, "origin", "_version").unionByName(feed)
     row = F.struct(*[F.col(c) for c in RAW_REVIEW_FIELDS + ["origin", "_version"]])

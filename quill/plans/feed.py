@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..operators import authors, feed, records
+from ..operators import authors, feed, history, records
 from ..schemas import RAW_REVIEW_FIELDS
 from ..sources import tables
 
@@ -58,6 +58,26 @@ def upsert_reviews_from_feed(
     return tables.load_table(spark, table).select(*RAW_REVIEW_FIELDS, "origin")
 
 
+def review_version_history(
+    spark: SparkSession, data_dir: str, table: str | None = None, stored_table: str | None = None
+) -> DataFrame:
+    """Merge the feed into the stored history of reviews and return all versions.
+
+    The new history is written to ``table``, a fresh location.  ``stored_table`` names the
+    one before it, whose versions stay even if their deliveries are gone; the first
+    history starts from the dump.
+    """
+    lines = tables.feed_lines(spark, data_dir)
+    states = history.feed_states(feed.classify_feed_lines(lines).where(F.col("reason").isNull()))
+    if stored_table is None:
+        stored, states = None, history.dump_states(tables.review_records(spark, data_dir)).unionByName(states)
+    else:
+        stored = tables.load_table(spark, stored_table)
+    table = table or settings.run_dir(spark, "review-history")
+    history.merge(stored, states).write.parquet(table)
+    return history.versions(tables.load_table(spark, table))
+
+
 def refresh_top_authors(
     spark: SparkSession,
     data_dir: str,
