@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..operators import tfidf
 from ..schemas import SENTIMENT_PREDICTORS
+from . import registry
 
 FEATURE_SETS = {"sentiment": False, "sentiment_tfidf": True}
 
@@ -72,13 +73,16 @@ def assemble(rows: DataFrame, tfidf_rows: DataFrame | None) -> DataFrame:
 
 @dataclass
 class AuthorModel:
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None  # None if there was no author to learn
     labels: list[str]
     vocabulary: Vocabulary | None
 
     def predict(self, rows: DataFrame, long_stops: DataFrame) -> DataFrame:
         """Rows need reviewid, the ten predictors and normalised ``text``;
-        adds ``prediction`` (an author of the training labels)."""
+        adds ``prediction`` (an author of the training labels).  A model
+        without authors predicts no row."""
+        if self.pipeline is None:
+            return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("string"))
         tf = tfidf_values(rows, long_stops, self.vocabulary) if self.vocabulary else None
         scored = self.pipeline.transform(assemble(rows, tf))
         return scored.drop("features", "rawPrediction", "probability", "prediction_index").withColumnRenamed(
@@ -87,7 +91,8 @@ class AuthorModel:
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        self.pipeline.save(f"{path}/pipeline")
+        if self.pipeline is not None:
+            self.pipeline.save(f"{path}/pipeline")
         meta = {"labels": self.labels, "n_docs": self.vocabulary.n_docs if self.vocabulary else None}
         spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(
             f"{path}/meta"
@@ -97,12 +102,15 @@ class AuthorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AuthorModel:
+        """The model saved at ``path``, or the one published there."""
+        path = registry.published(spark, path) or path
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         vocab = None
         if meta["n_docs"] is not None:
             terms = spark.read.parquet(f"{path}/vocabulary")
             vocab = Vocabulary(spark.createDataFrame(terms.collect(), terms.schema), meta["n_docs"])
-        return cls(PipelineModel.load(f"{path}/pipeline"), meta["labels"], vocab)
+        pipeline = PipelineModel.load(f"{path}/pipeline") if meta["labels"] else None
+        return cls(pipeline, meta["labels"], vocab)
 
 
 def train(
@@ -115,14 +123,15 @@ def train(
 ) -> AuthorModel:
     """Fit on labelled rows (reviewid, label, predictors, text).  The
     vocabulary and IDF are fitted on these rows only."""
+    # One label for each author.
+    labels = [r.label for r in rows.select("label").distinct().orderBy("label").collect()]
+    if not labels:
+        return AuthorModel(None, [], None)
     vocab = fit_vocabulary(rows, long_stops, max_features) if use_tfidf else None
     tf = tfidf_values(rows, long_stops, vocab) if vocab else None
-    data = assemble(rows, tf)
-    indexer = StringIndexer(
-        inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"
-    ).fit(data)
-    labels = list(indexer.labels)
-    indexed = indexer.transform(data)
+    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
+    # The learner reads its rows many times.
+    indexed = indexer.transform(assemble(rows, tf)).select("features", "label_index").checkpoint()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label_index",

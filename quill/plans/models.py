@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
 from ..functions.text import normalize_text
 from ..functions.votes import helpful_rate
+from ..ml import registry
 from ..ml.author_model import AuthorModel, train
-from ..operators import metrics, sentiment
+from ..operators import authors, feed, metrics, records, sentiment
 from ..operators.training import split_label
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
@@ -82,7 +85,9 @@ def evaluate_author_model(spark: SparkSession, data_dir: str, model_path: str |
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, reg_param: float = 0.01,
                          max_iter: int = 100) -> DataFrame:
-    """Macro F1 without and with TF-IDF features, on one shared split."""
+    """Macro F1 without and with TF-IDF features, on one shared split.
+
+    Without a chosen author there are no rows."""
     rows = labelled_rows(spark, data_dir)
     train_rows = rows.where(F.col("split") == "train")
     test_rows = rows.where(F.col("split") == "test")
@@ -90,6 +95,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, reg_param: float =
     results = []
     for name, use_tfidf in [("sentiment", False), ("sentiment_tfidf", True)]:
         model = train(train_rows, long, use_tfidf, reg_param, max_iter)
+        if not model.labels:
+            break
         preds = model.predict(test_rows, long)
         summary = metrics.macro_f1(metrics.class_metrics(preds)).first()
         results.append((name, test_rows.count(), float(summary.macro_f1)))
@@ -99,18 +106,24 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, reg_param: float =
 def anonymous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the anonymous texts, made as for training reviews:
     missing votes give a 0.0 rate, a missing rating 0 stars."""
-    anon = tables.anonymous_reviews(spark, data_dir)
-    base = anon.select(
-        F.col("text_id").alias("reviewId"),
+    anon = tables.anonymous_reviews(spark, data_dir).withColumnRenamed("text_id", "reviewid")
+    return predictor_rows(anon, tables.lexicon(spark, data_dir))
+
+
+def predictor_rows(rows: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``reviewid``, the predictors and the normalised text of review records, and columns to ``keep``."""
+    base = rows.select(
+        F.col("reviewid").alias("reviewId"),
         F.coalesce(helpful_rate(F.col("helpful")), F.lit(0.0)).alias("helpfulRate"),
         F.coalesce(F.col("overall").cast("int"), F.lit(0)).alias("stars"),
         "reviewText",
+        *keep,
     )
-    scored = sentiment.with_sentiment(base, tables.lexicon(spark, data_dir))
-    return scored.select(
+    return sentiment.with_sentiment(base, lexicon).select(
         F.col("reviewId").alias("reviewid"),
         *[F.col(c).alias(c.lower()) for c in FEATURE_COLUMNS if c not in ("reviewId", "reviewerId")],
         normalize_text(F.col("reviewText")).alias("text"),
+        *keep,
     )
 
 
@@ -167,3 +180,81 @@ def tune_author_model(
     return spark.createDataFrame(
         table, "reg_param double, max_iter int, max_features int, macro_f1 double, best boolean"
     )
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good feed records of a known product, with file and time of arrival."""
+    good = feed.classify_feed_lines(tables.feed_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return good.where(F.col("asin").isNotNull()).drop("reason", "line")
+
+
+def _new_reviews(records: DataFrame, known: DataFrame, authors: list[str]) -> DataFrame:
+    """The first record of every review by one of ``authors`` that isn't ``known``."""
+    key = ["reviewerID", "asin"]
+    new = records.where(F.col("reviewerID").isin(authors)).join(known.select(*key), key, "left_anti")
+    first = F.min_by(F.struct(*new.columns), F.struct("file_time", "file_name", "line_no")).alias("first")
+    named = new.groupBy(*key).agg(first).select("first.*")
+    return named.withColumns({"reviewid": F.struct(*key), "label": F.col("reviewerID")})
+
+
+def monitor_author_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How often the saved model names the author of newly delivered reviews, by day of arrival (UTC).
+
+    Reviews that the dump holds in any version are left out: the model may know them.
+    """
+    if model_path is None:
+        model_path, _ = train_and_save(spark, data_dir)
+    model = AuthorModel.load(spark, model_path)
+    new = _new_reviews(_delivered(spark, data_dir), tables.review_records(spark, data_dir), model.labels)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("file_time") / 86400).cast("int"))
+    rows = predictor_rows(new.withColumn("arrival_day", day), tables.lexicon(spark, data_dir), ("label", "arrival_day"))
+    judged = model.predict(rows.checkpoint(), _long(spark, data_dir))
+    is_right = F.col("label") == F.col("prediction")
+    return judged.groupBy("arrival_day").agg(
+        F.count("*").alias("reviews"), F.count_if(is_right).alias("correct"), F.avg(is_right.cast("double")).alias("accuracy")
+    )
+
+
+def refresh_author_model(
+    spark: SparkSession, data_dir: str, location: str | None = None, test_days: int = 14, max_iter: int = 100
+) -> DataFrame:
+    """Retrain the author model and publish it if it beats the published one on the newest reviews.
+
+    ``location`` holds the published model; a first one is trained from the dump if
+    there is none.  Deliveries of the last ``test_days`` days are the test; all before
+    are merged into the dump, and authors are chosen and the model trained from that.
+    """
+    location = location or settings.run_dir(spark, "author-models")
+    long, lexicon = _long(spark, data_dir), tables.lexicon(spark, data_dir)
+    if registry.published(spark, location) is None:
+        first, _ = train_and_save(spark, data_dir, f"{location}/{uuid.uuid4().hex}", max_iter=max_iter)
+        registry.publish(spark, location, first)
+
+    delivered = _delivered(spark, data_dir).checkpoint()
+    newest = delivered.agg(F.max("file_time")).first()[0]
+    is_test = F.col("file_time") > F.lit(newest) - F.expr(f"interval {int(test_days)} days")
+    dump = feed.as_stored(records.dedupe_records(tables.review_records(spark, data_dir)))
+    merged = feed.merge_feed(dump, delivered.where(~is_test)).checkpoint()
+    chosen = authors.top_authors(authors.author_counts(feed.merged_author_rows(merged)))
+    counted = merged.where(records.is_feature_row("reviewerID", "overall")).withColumn("label", F.col("reviewerID"))
+    counted = counted.join(F.broadcast(chosen.select(F.col("reviewerId").alias("label"))), "label")
+    rows = counted.withColumn("reviewid", F.struct("reviewerID", "asin"))
+    retrained = train(predictor_rows(rows, lexicon, ("label",)).checkpoint(), long, max_iter=max_iter)
+    path = f"{location}/{uuid.uuid4().hex}"
+    retrained.save(path)
+
+    models = {"published": AuthorModel.load(spark, location), "retrained": AuthorModel.load(spark, path)}
+    both = sorted(set(models["published"].labels) & set(retrained.labels))
+    found = []
+    if retrained.labels:
+        new = _new_reviews(delivered.where(is_test), merged, both)
+        test = predictor_rows(new, lexicon, ("label",)).checkpoint()
+        for name, model in models.items():
+            score = metrics.macro_f1(metrics.class_metrics(model.predict(test, long))).first().macro_f1
+            found.append((name, test.count(), float(score)))
+        if found[1][2] > found[0][2]:
+            registry.publish(spark, location, path)
+    winner = max(found, key=lambda f: f[2], default=None)
+    return spark.createDataFrame(
+        [(*f, f is winner) for f in found], "model string, test_rows bigint, macro_f1 double, is_published boolean"
+    )
