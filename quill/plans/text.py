@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..functions.text import PLACEHOLDERS
 from ..functions.text import normalize_text as normalize
-from ..operators import records, tfidf
+from ..functions.text import tokenize
+from ..operators import phrases, records, tfidf
 from ..operators.partitioning import spread
 from ..operators.text_stats import placeholder_counts as count_placeholders
 from ..sources import sparse, tables
@@ -64,6 +65,15 @@ def doc_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def corpus_phrases(
+    spark: SparkSession, data_dir: str, min_count: int = 5, min_score: float = 10.83
+) -> DataFrame:
+    """Adjacent word pairs of the whole corpus that belong together, to serve as terms."""
+    short = [r.word for r in tables.stop_words(spark, data_dir, "short").collect()]
+    pairs = phrases.pair_counts(scan_texts(spark, data_dir), tokenize(F.col("text")), short)
+    return phrases.likely_phrases(pairs, min_count, min_score)
+
+
 def corpus_documents(spark: SparkSession, data_dir: str) -> int:
     """N of the ratio IDF.  A row count of the parquet scan, answered from
     file footers; every row counts, including empty texts."""
@@ -177,6 +187,18 @@ DOC_LENGTHS_SQL = "SELECT reviewId, count(*) AS length FROM (" + WORD_TOKENS_SQL
 
 DOC_FREQUENCIES_SQL = "SELECT term, count(*) AS docs FROM (" + TERM_COUNTS_SQL + ") GROUP BY ALL"
 
+CORPUS_PHRASES_SQL = (
+    "WITH t AS (" + WORD_TOKENS_SQL + "), p AS (SELECT l.token AS x, r.token AS y, count(*) AS c "
+    "FROM t l JOIN t r ON l.reviewId = r.reviewId AND r.pos = l.pos + 1 GROUP BY ALL), "
+    """w AS (SELECT x || ' ' || y AS phrase, c, sum(c) OVER (PARTITION BY x)::DOUBLE AS a,
+                   sum(c) OVER (PARTITION BY y)::DOUBLE AS b, sum(c) OVER ()::DOUBLE AS n FROM p),
+cells AS (SELECT phrase, c, a, b, n, unnest([c, a - c, b - c, n - a - b + c]) AS o,
+                 unnest([a * b / n, a * (n - b) / n, (n - a) * b / n, (n - a) * (n - b) / n]) AS e FROM w)
+SELECT phrase, c AS count, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score
+FROM cells GROUP BY phrase, c, a, b, n
+HAVING c >= 5 AND c * n > a * b AND score >= 10.83"""
+)
+
 TFIDF_RATIO_SQL = (
     "WITH c AS (" + TERM_COUNTS_SQL + "), l AS (SELECT reviewId, sum(count) AS doc_length FROM c GROUP BY ALL), "
     "f AS (SELECT term, count(*) AS doc_freq FROM c GROUP BY ALL), n AS (SELECT count(*) AS n FROM review_records) "
