@@ -18,7 +18,8 @@ task never stays; that writer ends every part with one more byte, a line feed.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .bpe import byte_characters
+
 BLOCK_IDS = 1 << 16
 # Characters of text that go into one file, about; readers take a file whole.
 TEXT_PER_FILE = 32_000_000
@@ -35,14 +38,22 @@ TEXT_PER_FILE = 32_000_000
 _TRAILER = struct.Struct("<5q8s")
 _MARK = b"quilltok"
 
-# Encoded words after which a task forgets those not met since the last time, and
-# the longest word that it keeps.
+# Encoded words after which a task forgets those not met since the last time.
 CACHED_WORDS = 300_000
-CACHED_LENGTH = 48
+# Longest punctuation whose ids are kept.
+LONGEST_END = 3
+# Texts are encoded together up to about this many bytes; a longer one alone.
+CHUNK_BYTES = 1 << 20
+# Characters that can follow a word and never belong to it.
+_PUNCTUATION = b".,;:!?*#$%&"
+# The characters that stand for bytes in a byte-level vocabulary.
+_SHOWN = {byte: char for char, byte in byte_characters().items()}
 # Texts are encoded together up to about this many bytes; a longer one alone.
 CHUNK_BYTES = 1 << 20
-# What may follow a word and is never part of one.
-_PUNCTUATION = b".,;:!?"
+# Stands between words that are encoded together.
+MARK = b"|"
+SEPARATOR = b" | "
+WORDS_TOGETHER = 200
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -109,10 +120,23 @@ class TokenFile:
             yield held[: end - start]
 
 
+class _Ends(dict):
+    """Token ids of the punctuation after words."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, end: bytes) -> bytes:
+        ids = self.encode(end)
+        if len(end) <= LONGEST_END:
+            self[end] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of whole texts, equal to those of the tokenizers library.
 
-    If the tokenizer drops white space, the ids of a text are those of its words one
+    If the tokenizer drops white space and case, the ids of a text are those of its words one
     after the other.  Then the library encodes each word once and the ids are kept.
     Other tokenizers encode every text as a whole.
     """
@@ -122,61 +146,76 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = max(1, max(self.tokenizer.get_vocab().values()).bit_length())
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        one = self._encode("a").tolist()
-        self.by_word = self._encode(" \t a \n a ").tolist() == one + one
+        self.ends = _Ends(lambda end: self._encode(end.decode()).tobytes())
+        word = "abcdefghijklmnopqrstuvwxyzé"
+        self.by_word = False
+        if self.tokenizer.normalizer:
+            ids = self._letters([word.encode()])[word.encode()] + self.ends[b"?!"]
+            self.by_word = self._encode(f" \t {word}?! \n {word.upper()}?! ").tobytes() == ids + ids
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word; those of letters only are encoded as one text."""
-        texts = [w.decode() for w in words]
-        lettered = [i for i, t in enumerate(texts) if t.isalpha()]
-        coded = self.tokenizer.encode(" ".join([texts[i] for i in lettered]), add_special_tokens=False)
-        ids, owner = np.array(coded.ids, "<u4"), np.array(coded.word_ids, np.int64)
-        cuts = np.flatnonzero(owner[1:] != owner[:-1]) + 1
-        found: list[bytes | None] = [None] * len(words)
-        if lettered and len(cuts) + 1 == len(lettered):
-            data, bounds = ids.tobytes(), [0, *(4 * cuts).tolist(), 4 * len(ids)]
-            for i, (start, end) in zip(lettered, pairwise(bounds), strict=True):
-                found[i] = data[start:end]
-        return [self._encode(t).tobytes() if f is None else f for t, f in zip(texts, found, strict=True)]
-
-    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of words that aren't known yet.  Punctuation after a word is encoded apart."""
-        parts = {}
+    def _letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of those words that are letters only, straight from the tokenizer's model."""
+        words = [w for w in words if w.isalpha() or w.decode().isalpha()]
+        if not words:
+            return {}
+        plain = self.tokenizer.normalizer.normalize_str(b" ".join(words).decode())
+        shown = plain.encode().decode("latin-1").translate(_SHOWN).split(_SHOWN[0x20])
+        tokenize = self.tokenizer.model.tokenize
+        return {
+            word: array("I", [t.id for t in tokenize(text)]).tobytes()
+            for word, text, normal in zip(words, shown, plain.split(" "), strict=True)
+            # Lower case can part a letter from its mark.
+            if normal.isalpha()
+        }
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word; punctuation after letters is encoded apart."""
+        cores = [w.rstrip(_PUNCTUATION) for w in words]
+        letters = self._letters(list(set(cores)))
+        coded = {}
+        for word, core in zip(words, cores, strict=True):
+            ids = letters.get(core)
+            if ids is None:
+                coded[word] = self._encode(word.decode()).tobytes()
+            elif len(core) == len(word):
+                coded[word] = ids
+            else:
+                coded[word] = ids + self.ends[word[len(core) :]]
+        return coded
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Put the ids of words among those that are known."""
+        known, older = self.known, self.older
+        new = []
         for word in words:
-            core = word.rstrip(_PUNCTUATION)
-            if core and len(core) < len(word) and core[-1:].isalnum() and not any(s in word for s in self.special):
-                parts[word] = (core, word[len(core) :])
+            ids = older.get(word)
+            if ids is None:
+                new.append(word)
             else:
-                parts[word] = (word,)
-        needed = list({p for ps in parts.values() for p in ps} - self.known.keys())
-        ids = dict(zip(needed, self._encode_words(needed), strict=True)) if needed else {}
-        return ids | {w: b"".join([ids.get(p) or self.known.get(p, b"") for p in ps]) for w, ps in parts.items()}
+                known[word] = ids
+        known.update(self._encode_words(new))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of some texts, each as unsigned 32-bit numbers."""
         if not self.by_word:
             return [self._encode(t.decode()).tobytes() for t in texts]
         split = [t.split() for t in texts]
-        missing = set(chain.from_iterable(split)).difference(self.known)
-        kept = {w: self.older[w] for w in missing if w in self.older}
-        found = kept | self._learn(missing.difference(kept))
-        if len(self.known) + len(found) > CACHED_WORDS:
-            # Words of this chunk may lie in both generations until it is done.
-            lookup = self.known | found
-            self.known, self.older = {}, self.known
-        else:
-            lookup = self.known
-            lookup.update(found)
-        coded = [b"".join(map(lookup.__getitem__, words)) for words in split]
-        if lookup is not self.known:
-            self.known.update((w, i) for w, i in found.items() if len(w) <= CACHED_LENGTH)
-        return coded
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            if len(self.known) > CACHED_WORDS:
+                self.known, self.older = {}, self.known
+            missing = [i for i, known in enumerate(ids) if known is None]
+            self._learn(list({words[i] for i in missing}))
+            for i in missing:
+                ids[i] = self.known[words[i]]
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
 
 
 class _Shared:

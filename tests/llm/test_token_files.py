@@ -36,6 +36,15 @@ def test_encoder_equals_the_library():
         assert ids.tolist() == known.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_other_tokenizers_encode_whole_texts():
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    own = token_files.Encoder(known.to_str())
+    assert not own.by_word
+    for text in texts()[:60]:
+        ids = np.frombuffer(own.encode([text.encode()])[0], np.uint32)
+        assert ids.tolist() == known.encode(text, add_special_tokens=False).ids, text[:80]
+
+
 def test_encoder_forgets_words_and_stays_right(monkeypatch):
     monkeypatch.setattr(token_files, "CACHED_WORDS", 5)
     known = Tokenizer.from_file(TOKENIZER)
