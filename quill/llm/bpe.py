@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 # Splits a text into the words that byte-level merging never crosses.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -31,9 +32,12 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 # Token pairs whose compatibility a task remembers before it starts anew.
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 400_000
+# Texts are encoded and sent on together up to about this many bytes.
+PIECE_BYTES = 1 << 21
 
 _NEVER = 1 << 30
+_CODED = StructType().add("tokens", ArrayType(IntegerType())).add("decoded", StringType())
 
 
 def byte_characters() -> dict[str, int]:
@@ -222,34 +226,38 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode(text: Column | str, vocabulary: str, spark: SparkSession) -> Column:
-    """Token ids of a whole text, as an array; null and empty texts give no tokens.
+def coded(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` with ``tokens``, the token ids of the whole ``text``, and ``decoded``, their text.
 
-    Strings of special tokens in a text become those tokens.  ``vocabulary`` is
-    the text of a tokenizer file, whose size doesn't depend on the data.
+    Null and empty texts give no tokens and an empty text.  Strings of special tokens
+    in a text become those tokens.  Columns that are named ``tokens`` or ``decoded``
+    already are replaced.  ``vocabulary`` is the text of a tokenizer file, whose
+    size doesn't depend on the data.
     """
-    sent = spark.sparkContext.broadcast(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    given = docs.drop("tokens", "decoded")
+    schema = StructType([*given.schema.fields, *_CODED.fields])
+    at = given.columns.index("text")
 
-    def apply(column: pa.Array) -> pa.Array:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Shared.get(sent.value)
-        parts = [
-            words.encode(t.as_py()) if t.is_valid else np.zeros(0, np.int32) for t in column
-        ]
-        bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *parts]))
-
-    return F.arrow_udf(apply, "array<int>")(text)
-
-
-def decode(ids: Column | str, vocabulary: str, spark: SparkSession) -> Column:
-    """The text of an array of token ids; null gives an empty text."""
-    sent = spark.sparkContext.broadcast(vocabulary)
-
-    def apply(column: pa.Array) -> pa.Array:
-        words = _Shared.get(sent.value)
-        return pa.array(
-            [words.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in column],
-            pa.string(),
-        )
-
-    return F.arrow_udf(apply, "string")(ids)
+        for batch in batches:
+            for part in _pieces(batch, at):
+                ids = [words.encode(t.as_py() or "") for t in part.column(at)]
+                decoded = pa.array(list(map(words.decode, ids)), pa.string())
+                bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]))
+                yield pa.RecordBatch.from_arrays([*part.columns, tokens, decoded], schema.names)
+
+    return given.mapInArrow(apply, schema)
+
+
+def _pieces(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces of about ``PIECE_BYTES`` of text, at least one row each."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + PIECE_BYTES, side="right")))
+        yield batch.slice(start, end - start)
+        start = end

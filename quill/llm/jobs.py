@@ -83,13 +83,11 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     document's text whenever encoding and decoding are exact.
     """
     words = bpe.read_vocabulary(vocabulary or default_vocabulary())
-    docs = read(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode("text", words, spark).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode("ids", words, spark))
-    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select(
+    coded = bpe.coded(read(spark, data_dir, "documents").select("doc_id", "text"), words)
+    joined = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -61,12 +61,17 @@ def test_bpe_equals_the_tokenizers_library(vocabulary):
         assert own.decode(np.array(ids, int)) == known.decode(ids, skip_special_tokens=False)
 
 
-def test_bpe_columns_take_nulls_and_repeats(spark, vocabulary):
-    docs = spark.createDataFrame([(1, "the end"), (1, "the end"), (2, None), (3, "")], DOC)
-    coded = docs.select("text", bpe.encode("text", vocabulary, spark).alias("ids"))
-    rows = coded.withColumn("back", bpe.decode("ids", vocabulary, spark)).collect()
-    assert [r.back for r in rows] == ["the end", "the end", "", ""]
-    assert [len(r.ids) for r in rows] == [2, 2, 0, 0]
+def test_bpe_rows_take_nulls_repeats_and_long_texts(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "PIECE_BYTES", 20)
+    long_text = "the end, 12 é\n" * 30_000
+    texts = [(1, "the end"), (1, "the end"), (2, None), (3, ""), (4, long_text), (5, "x <|endoftext|>")]
+    docs = spark.createDataFrame(texts, DOC).selectExpr("'kept' as lang", "text", "1 as tokens", "doc_id", "2 as decoded")
+    coded = bpe.coded(docs.coalesce(1), vocabulary)
+    assert coded.columns == ["lang", "text", "doc_id", "tokens", "decoded"]
+    rows = coded.collect()
+    assert [(r.lang, r.doc_id, r.decoded) for r in rows] == [("kept", i, t or "") for i, t in texts]
+    assert [len(r.tokens) for r in rows if r.doc_id != 4] == [2, 2, 0, 0, 3]
+    assert bpe.coded(docs.limit(0), vocabulary).count() == 0
 
 
 def test_chat_log_is_folded(spark):
