@@ -50,9 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding gives its text back."""
     words = bpe.read_vocabulary(jobs.default_vocabulary())
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", words, spark).alias("tokens"))
-    exact = bpe.decode("tokens", words, spark) == F.coalesce("text", F.lit(""))
-    return encoded.select(
+    coded = bpe.coded(docs.select("doc_id", "lang", "source", "text"), words)
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.select(
         "doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens", exact.alias("exact")
     )
 
