@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import features, feed, models, reviews, sketches, text
+from .plans import features, feed, matching, models, reviews, sketches, text
 
 # Jobs that write their own files to an output location.
 WRITERS = {
@@ -34,6 +34,11 @@ WRITERS = {
     "upsert-reviews-from-feed": lambda s, d, o, a: feed.upsert_reviews_from_feed(
         s, d, table=o, stored_table=a.stored
     ),
+    "review-version-history": lambda s, d, o, a: feed.review_version_history(
+        s, d, table=o, stored_table=a.stored
+    ),
+    "train-band-author-model": lambda s, d, o, a: matching.train_band_author_model(s, d, path=o),
+    "refresh-author-model": lambda s, d, o, a: models.refresh_author_model(s, d, location=o).show(),
     "train-author-model": lambda s, d, o, a: models.train_author_model(s, d, path=o),
     "evaluate-author-model": lambda s, d, o, a: models.evaluate_author_model(
         s, d, model_path=a.model, out=o
@@ -41,6 +46,9 @@ WRITERS = {
     "predict-unseen-reviews": lambda s, d, o, a: models.predict_unseen_reviews(
         s, d, model_path=a.model, out=o
     ),
+    "monitor-author-model": lambda s, d, o, a: models.monitor_author_model(
+        s, d, model_path=a.model
+    ).write.parquet(o),
 }
 
 # Jobs whose result table is written as parquet to --out.
@@ -63,6 +71,9 @@ TABLES = {
     "approx-document-frequencies": sketches.approx_document_frequencies,
     "compare-feature-sets": models.compare_feature_sets,
     "tune-author-model": models.tune_author_model,
+    "corpus-phrases": text.corpus_phrases,
+    "match-texts-to-all-reviewers": matching.match_texts_to_all_reviewers,
+    "evaluate-reviewer-matching": matching.evaluate_reviewer_matching,
 }
 
 
@@ -70,12 +81,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quill")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--data", help="folder holding the input tables")
-    parser.add_argument("--out", help="output location, which must not exist yet")
+    parser.add_argument("--out", help="output location, which must not exist yet; for refresh-author-model, where the models are")
     parser.add_argument("--publish", help="extra location receiving the feature file")
     parser.add_argument("--rejects", help="location for reviews without a feature row")
     parser.add_argument("--input", help="input file for load-feature-table")
     parser.add_argument("--model", help="saved model folder")
-    parser.add_argument("--stored", help="review table of the merge before, for upsert-reviews-from-feed")
+    parser.add_argument("--stored", help="table of the merge before, for upsert-reviews-from-feed and review-version-history")
     parser.add_argument("--dump", help="raw JSON-lines dump files (path or glob) for number-reviews")
     args = parser.parse_args(argv)
     if args.job == "list":
