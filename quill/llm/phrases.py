@@ -32,12 +32,13 @@ from .words import mix
 FILTER_BITS = 1 << 26
 _PART = 1 << 19
 
-# Text that is taken together, different phrases and keys that a task counts before it sends them on.
+# Text that is taken together, and words that a task counts before it sends the
+# counts on, some phrases at a time.
 CHUNK_BYTES = 1 << 20
-COUNTED_PHRASES = 400_000
-COUNTED_KEYS = 1 << 22
-# Words whose hashes a task remembers before it starts anew.
-KNOWN_WORDS = 400_000
+COUNTED_WORDS = 1 << 22
+SENT_PHRASES = 100_000
+# Different words that a task remembers before it starts anew.
+KNOWN_WORDS = 500_000
 
 # Groups in which phrases are ranked before each language's best are put together.
 RANK_GROUPS = 64
@@ -94,37 +95,71 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield lang, BREAK.join(texts)
 
 
+class _Numbers(dict):
+    """Numbers of the words that a task meets, from 1 on; a break has 0."""
+
+    def __init__(self) -> None:
+        self.names = [BREAK]
+        self[BREAK] = 0
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.names)
+        self.names.append(word)
+        return number
+
+
+def _phrases(words: np.ndarray, size: int, names: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The different phrases of ``size`` words in numbered words, and how often each occurs."""
+    n = max(0, len(words) - size + 1)
+    at = np.flatnonzero(np.all([words[i : n + i] for i in range(size)], axis=0))
+    key, span = words[at], len(names)
+    for i in range(1, size):
+        if span * len(names) >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+            span = len(key)
+        key, span = key * len(names) + words[at + i], span * len(names)
+    _, first, times = np.unique(key, return_index=True, return_counts=True)
+    parts = [map(names.__getitem__, words[at[first] + i].tolist()) for i in range(size)]
+    return list(map(b" ".join, zip(*parts, strict=True))), times
+
+
 def _counts(relation: DataFrame, sizes: Iterable[int]) -> DataFrame:
     """How often each phrase of some lengths occurs: lang, phrase, n_words, a."""
     sizes = tuple(sizes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
+        numbers, held, n = _Numbers(), defaultdict(list), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, size), found in counts.items():
-                phrases = [p for p in found if BREAK not in p]
-                columns = [
-                    pa.array([lang] * len(phrases), pa.string()),
-                    pa.array(phrases, pa.string()),
-                    pa.array([size] * len(phrases), pa.int32()),
-                    pa.array([found[p] for p in phrases], pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "a"])
-            counts.clear()
+            for lang, parts in held.items():
+                words = np.concatenate(parts)
+                for size in sizes:
+                    phrases, times = _phrases(words, size, numbers.names)
+                    for i in range(0, len(phrases), SENT_PHRASES):
+                        sent = phrases[i : i + SENT_PHRASES]
+                        columns = [
+                            pa.array([lang] * len(sent), pa.string()),
+                            pa.array(sent, pa.string()),
+                            pa.array([size] * len(sent), pa.int32()),
+                            pa.array(times[i : i + SENT_PHRASES], pa.int64()),
+                        ]
+                        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "a"])
 
         for batch in batches:
             for lang, text in _chunks(batch):
                 words = _words(text)
-                for size in sizes:
-                    here = words if size == 1 else map(b" ".join, zip(*(words[i:] for i in range(size)), strict=False))
-                    counts[lang, size].update(here)
-                if sum(map(len, counts.values())) >= COUNTED_PHRASES:
+                held[lang].append(np.fromiter(map(numbers.__getitem__, [*words, BREAK]), np.int64, len(words) + 1))
+                n += len(words)
+                if n >= COUNTED_WORDS or len(numbers) >= KNOWN_WORDS:
                     yield from counted()
+                    numbers, held, n = _Numbers(), defaultdict(list), 0
         yield from counted()
 
+    # Tasks send each phrase about once, so nothing is left to sum up before the shuffle.
     found = relation.mapInArrow(count, "lang string, phrase string, n_words int, a long")
-    return found.groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a"))
+    return found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(
+        F.first("n_words").alias("n_words"), F.sum("a").alias("a")
+    )
 
 
 def _frequent_keys(relation: DataFrame, size: int, least: int) -> DataFrame:
@@ -142,12 +177,12 @@ def _frequent_keys(relation: DataFrame, size: int, least: int) -> DataFrame:
                 keys = _keys(_words(text), size, hashes)
                 held.append(keys[keys != 0])
                 n += len(held[-1])
-                if n >= COUNTED_KEYS:
+                if n >= COUNTED_WORDS:
                     yield counted()
                     held, n = [], 0
         yield counted()
 
-    found = relation.mapInArrow(count, "key long, a long")
+    found = relation.mapInArrow(count, "key long, a long").repartition("key")
     return found.groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= least).select("key")
 
 
@@ -220,9 +255,9 @@ def scored(counts: DataFrame) -> DataFrame:
     return joined.groupBy("lang", "phrase", "n_words", "a").agg(lowest).select("lang", "phrase", "n_words", "a", "cut.*")
 
 
-def not_covered(phrases: DataFrame, share: int) -> DataFrame:
-    """Phrases that don't stand inside a longer one with at least ``share`` percent of their occurrences."""
-    inside = phrases.where("n_words > 2").withColumn("size", F.explode(F.expr("sequence(2, n_words - 1)")))
+def not_covered(phrases: DataFrame, counts: DataFrame, share: int) -> DataFrame:
+    """Phrases that don't stand inside one of ``counts`` with at least ``share`` percent of their occurrences."""
+    inside = counts.where("n_words > 2").withColumn("size", F.explode(F.expr("sequence(2, n_words - 1)")))
     inside = inside.withColumn("start", F.explode(F.expr("sequence(1, n_words - size + 1)")))
     covered = inside.select("lang", _part("start", "size").alias("phrase"), "a")
     covered = covered.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
@@ -257,7 +292,7 @@ def collocations(
         if size < max_words:
             keys = _frequent_keys(relation, size, least)
     counts = reduce(DataFrame.unionAll, found).checkpoint()
-    kept = not_covered(scored(counts), share)
+    kept = not_covered(scored(counts), counts, share)
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     group = F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS))

@@ -58,7 +58,7 @@ def rows(frame):
 
 @pytest.mark.parametrize(("max_words", "least", "top"), [(3, 10, 2000), (2, 3, 7), (5, 4, 300)])
 def test_phrases_equal_counting_all(spark, monkeypatch, max_words, least, top):
-    for name, value in [("CHUNK_BYTES", 3000), ("COUNTED_PHRASES", 500), ("COUNTED_KEYS", 900), ("KNOWN_WORDS", 50)]:
+    for name, value in [("CHUNK_BYTES", 3000), ("SENT_PHRASES", 50), ("COUNTED_WORDS", 900), ("KNOWN_WORDS", 500)]:
         monkeypatch.setattr(phrases, name, value)
     docs = made_up(300)
     frame = spark.createDataFrame(docs, DOC).selectExpr("*", "1 as a", "'x' as phrase", "2 as n").repartition(3)
@@ -66,6 +66,13 @@ def test_phrases_equal_counting_all(spark, monkeypatch, max_words, least, top):
     assert rows(found) == sorted(brute_force(docs, max_words, least, top=top))
 
 
+def test_phrases_of_many_words_keep_apart():
+    words = phrases.np.array([1, 2, 3, 4, 5, 0, 1, 2, 3, 4, 6, 0, 1, 2, 3, 4, 5])
+    names = [b"."] + [b"%d" % i for i in range(1, 1 << 20)]
+    found, times = phrases._phrases(words, 5, names)
+    assert dict(zip(found, times.tolist(), strict=True)) == {b"1 2 3 4 5": 2, b"1 2 3 4 6": 1}
+
+
 def test_large_counts_stay_exact(spark):
     big = 3_000_000_019
     counts = [("en", "a", 1, big), ("en", "b", 1, big + 4), ("en", "a b", 2, big - 6)]
