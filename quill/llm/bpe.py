@@ -242,6 +242,8 @@ def coded(docs: DataFrame, vocabulary: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Shared.get(sent.value)
         for batch in batches:
+            # Workers live on from job to job; what earlier ones held goes back first.
+            pa.default_memory_pool().release_unused()
             for part in _pieces(batch, at):
                 ids = [words.encode(t.as_py() or "") for t in part.column(at)]
                 decoded = pa.array(list(map(words.decode, ids)), pa.string())
