@@ -125,6 +125,11 @@ class Vocabulary:
         self.special_pattern = regex.compile("|".join(map(regex.escape, names)) or r"(?!)")
         self.word_pattern = regex.compile(WORD_PATTERN)
 
+    def forget(self) -> None:
+        """Drop what was remembered: workers live on, and other jobs need the memory."""
+        self.fits.clear()
+        self.words = _Recent(self._word_ids)
+
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives exactly these two.
 
@@ -242,14 +247,13 @@ def coded(docs: DataFrame, vocabulary: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Shared.get(sent.value)
         for batch in batches:
-            # Workers live on from job to job; what earlier ones held goes back first.
-            pa.default_memory_pool().release_unused()
             for part in _pieces(batch, at):
                 ids = [words.encode(t.as_py() or "") for t in part.column(at)]
                 decoded = pa.array(list(map(words.decode, ids)), pa.string())
                 bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *ids]))
                 yield pa.RecordBatch.from_arrays([*part.columns, tokens, decoded], schema.names)
+        words.forget()
 
     return given.mapInArrow(apply, schema)
 
