@@ -35,6 +35,13 @@ def _states(rows: DataFrame) -> DataFrame:
     return named.select(*RAW_REVIEW_FIELDS, "arrived")
 
 
+def latest(states: DataFrame) -> DataFrame:
+    """The last state of each review."""
+    others = [c for c in states.columns if c not in KEY]
+    last = F.max_by(F.struct(*others), "arrived").alias("_last")
+    return states.groupBy(*KEY).agg(last).select(*KEY, "_last.*")
+
+
 def merge(stored: DataFrame | None, states: DataFrame) -> DataFrame:
     """The stored states with new ones merged in, and whether each ``begins`` a version.
 

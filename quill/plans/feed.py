@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..operators import authors, feed, history, records
+from ..operators import authors, corpus_terms, feed, history, records
+from ..operators.partitioning import spread
 from ..schemas import RAW_REVIEW_FIELDS
 from ..sources import tables
 
@@ -78,6 +79,36 @@ def review_version_history(
     return history.versions(tables.load_table(spark, table))
 
 
+def refresh_corpus_tfidf(
+    spark: SparkSession, data_dir: str, table: str | None = None, stored_table: str | None = None
+) -> DataFrame:
+    """Merge the feed into the stored term statistics and return the corpus's ratio TF-IDF values.
+
+    The new statistics are written to ``table``, a fresh location, and ``stored_table``
+    names those before; the first ones are made from the dump.  Only delivered texts
+    are tokenised.  Deliveries can come one by one, all at once, twice or late, with the same result.
+    """
+    stop_words = [r.word for r in tables.stop_words(spark, data_dir, "short").collect()]
+    table = table or settings.run_dir(spark, "corpus-terms")
+    if stored_table is None:
+        stored_table = f"{table}/dump"
+        dump = history.dump_states(spread(tables.review_records(spark, data_dir)))
+        history.latest(corpus_terms.review_terms(dump, stop_words)).write.parquet(f"{stored_table}/reviews")
+        first = tables.load_table(spark, f"{stored_table}/reviews")
+        corpus_terms.merge_frequencies(None, first).write.parquet(f"{stored_table}/terms")
+    reviews, terms = (tables.load_table(spark, f"{stored_table}/{name}") for name in ("reviews", "terms"))
+
+    lines = tables.feed_lines(spark, data_dir)
+    good = history.feed_states(feed.classify_feed_lines(lines).where(F.col("reason").isNull()))
+    latest = history.latest(corpus_terms.review_terms(good, stop_words))
+    changes = corpus_terms.changed_reviews(reviews, latest).checkpoint()
+    corpus_terms.merge_reviews(reviews, changes).write.parquet(f"{table}/reviews")
+    corpus_terms.merge_frequencies(terms, changes).write.parquet(f"{table}/terms")
+
+    reviews, terms = (tables.load_table(spark, f"{table}/{name}") for name in ("reviews", "terms"))
+    return corpus_terms.ratio_weights(reviews, terms, reviews.count())
+
+
 def refresh_top_authors(
     spark: SparkSession,
     data_dir: str,
