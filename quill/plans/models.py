@@ -11,8 +11,8 @@ from .. import settings
 from ..functions.text import normalize_text
 from ..functions.votes import helpful_rate
 from ..ml import registry
-from ..ml.author_model import AuthorModel, train
-from ..operators import authors, feed, metrics, records, sentiment
+from ..ml.author_model import FEATURE_SETS, AuthorModel, train
+from ..operators import authors, bootstrap, feed, metrics, records, sentiment
 from ..operators.training import split_label
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
@@ -83,26 +83,52 @@ def evaluate_author_model(spark: SparkSession, data_dir: str, model_path: str |
     return tables.load_table(spark, out)
 
 
+def _feature_set_predictions(
+    spark: SparkSession, data_dir: str, reg_param: float, max_iter: int
+) -> dict[str, DataFrame]:
+    """The test rows' predictions without and with TF-IDF features, on one shared split.
+
+    Without a chosen author there are none."""
+    rows = labelled_rows(spark, data_dir)
+    long = _long(spark, data_dir)
+    found = {}
+    for name, use_tfidf in FEATURE_SETS.items():
+        model = train(rows.where(F.col("split") == "train"), long, use_tfidf, reg_param, max_iter)
+        if model.labels:
+            found[name] = model.predict(rows.where(F.col("split") == "test"), long)
+    return found
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str, reg_param: float = 0.01,
                          max_iter: int = 100) -> DataFrame:
     """Macro F1 without and with TF-IDF features, on one shared split.
 
     Without a chosen author there are no rows."""
-    rows = labelled_rows(spark, data_dir)
-    train_rows = rows.where(F.col("split") == "train")
-    test_rows = rows.where(F.col("split") == "test")
-    long = _long(spark, data_dir)
     results = []
-    for name, use_tfidf in [("sentiment", False), ("sentiment_tfidf", True)]:
-        model = train(train_rows, long, use_tfidf, reg_param, max_iter)
-        if not model.labels:
-            break
-        preds = model.predict(test_rows, long)
+    for name, preds in _feature_set_predictions(spark, data_dir, reg_param, max_iter).items():
         summary = metrics.macro_f1(metrics.class_metrics(preds)).first()
-        results.append((name, test_rows.count(), float(summary.macro_f1)))
+        results.append((name, preds.count(), float(summary.macro_f1)))
     return spark.createDataFrame(results, "feature_set string, test_rows bigint, macro_f1 double")
 
 
+def feature_gain_interval(
+    spark: SparkSession, data_dir: str, resamples: int = 1000, out: str | None = None, max_iter: int = 100
+) -> DataFrame:
+    """The gain in macro F1 that TF-IDF features bring, with its 95 % interval.
+
+    Both models' predictions for the test rows are saved at ``out``, a fresh run folder by
+    default.  Without a chosen author there are no rows."""
+    found = _feature_set_predictions(spark, data_dir, 0.01, max_iter)
+    plain, both = FEATURE_SETS
+    if not found:
+        return bootstrap.gain_interval(spark.createDataFrame([], f"label string, {plain} string, {both} string"), plain, both)
+    first = found[plain].select("reviewid", "label", F.col("prediction").alias(plain))
+    second = found[both].select("reviewid", F.col("prediction").alias(both))
+    out = out or settings.run_dir(spark, "paired-predictions")
+    first.join(second, "reviewid").write.parquet(out)
+    return bootstrap.gain_interval(tables.load_table(spark, out), plain, both, resamples)
+
+
 def anonymous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the anonymous texts, made as for training reviews:
     missing votes give a 0.0 rate, a missing rating 0 stars."""
