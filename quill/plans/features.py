@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..functions.text import normalize_text as normalize
 from ..functions.votes import helpful_rate
-from ..operators import constraints, records, sentiment, tfidf, training
+from ..operators import constraints, records, sentiment, tfidf, training, word_polarity
+from ..operators.partitioning import spread
 from ..schemas import FEATURE_COLUMNS, REVIEW_FEATURES, REVIEW_FEATURES_LOWER
 from ..sources import csv, jsonl, tables
 from . import reviews
@@ -30,6 +31,26 @@ def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learn_sentiment_words(
+    spark: SparkSession, data_dir: str, min_reviews: int = 20, out: str | None = None
+) -> DataFrame:
+    """Polarity of every common word of the reviews, learnt from the lexicon words around it.
+
+    A lexicon with the given entries and the words that it lacked is written to ``out``, a
+    fresh run folder by default; ``score_sentences`` can use it.  The given lexicon can have
+    as many words as a plan literal holds (``settings.LITERAL_LOOKUP_LIMIT``).
+    """
+    given = tables.lexicon(spark, data_dir)
+    lex = sentiment.load_lexicon(given)
+    if lex is None:
+        raise ValueError(f"the lexicon has more than {settings.LITERAL_LOOKUP_LIMIT} words")
+    texts = spread(tables.review_records(spark, data_dir).select("reviewText"))
+    learnt = word_polarity.learn(texts, lex, min_reviews).checkpoint()
+    out = out or settings.run_dir(spark, "lexicon")
+    word_polarity.extend_lexicon(given, learnt, sorted(lex.entries)).write.parquet(out)
+    return learnt
+
+
 def extreme_polarity_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coded extreme-polarity fold for every numbered review."""
     scored = sentiment.with_sentiment(
