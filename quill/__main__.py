@@ -37,6 +37,10 @@ WRITERS = {
     "review-version-history": lambda s, d, o, a: feed.review_version_history(
         s, d, table=o, stored_table=a.stored
     ),
+    "refresh-corpus-tfidf": lambda s, d, o, a: feed.refresh_corpus_tfidf(
+        s, d, table=o, stored_table=a.stored
+    ),
+    "learn-sentiment-words": lambda s, d, o, a: features.learn_sentiment_words(s, d, out=o),
     "train-band-author-model": lambda s, d, o, a: matching.train_band_author_model(s, d, path=o),
     "refresh-author-model": lambda s, d, o, a: models.refresh_author_model(s, d, location=o).show(),
     "train-author-model": lambda s, d, o, a: models.train_author_model(s, d, path=o),
@@ -70,6 +74,7 @@ TABLES = {
     "approx-distinct-authors": sketches.approx_distinct_authors,
     "approx-document-frequencies": sketches.approx_document_frequencies,
     "compare-feature-sets": models.compare_feature_sets,
+    "feature-gain-interval": models.feature_gain_interval,
     "tune-author-model": models.tune_author_model,
     "corpus-phrases": text.corpus_phrases,
     "match-texts-to-all-reviewers": matching.match_texts_to_all_reviewers,
@@ -86,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rejects", help="location for reviews without a feature row")
     parser.add_argument("--input", help="input file for load-feature-table")
     parser.add_argument("--model", help="saved model folder")
-    parser.add_argument("--stored", help="table of the merge before, for upsert-reviews-from-feed and review-version-history")
+    parser.add_argument("--stored", help="table of the merge before, for upsert-reviews-from-feed, review-version-history and refresh-corpus-tfidf")
     parser.add_argument("--dump", help="raw JSON-lines dump files (path or glob) for number-reviews")
     args = parser.parse_args(argv)
     if args.job == "list":
