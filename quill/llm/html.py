@@ -52,7 +52,8 @@ ASIDE_NAMES = frozenset(
 LAYOUT_NAMES = frozenset("nav navbar menu sidebar aside footer banner widget".split())
 MAIN_NAMES = frozenset("main articlebody".split())
 
-# Elements around a text that are looked at; further ones inside aren't.
+# Outer elements that name the place of a text.  Texts further in share the place of
+# the last one; whether they belong to a menu or the like is known at any depth.
 DEPTH = 64
 
 
@@ -104,28 +105,57 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, str]]:
     yield page[at:], "", False, ""
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The texts of a page in order, each with the elements around it.
+def _is_main(name: str) -> bool:
+    tag, *words = name.split(".")
+    return tag in ("article", "main") or (
+        not MAIN_NAMES.isdisjoint(words) and ASIDE_NAMES.isdisjoint(words)
+    )
+
+
+def _enter(aside: bool, inside_main: bool, name: str) -> tuple[bool, bool]:
+    """Whether an element's content is no part of the article, and whether it is the main text.
+
+    The first two arguments say the same of the element around it.
+    """
+    tag, *words = name.split(".")
+    is_main = _is_main(name)
+    marks = ASIDE_NAMES.intersection(words) if tag not in ("html", "body") else frozenset()
+    aside = (
+        aside
+        or tag in ASIDE_TAGS
+        or (tag == "header" and not inside_main)
+        or bool(marks - LAYOUT_NAMES if is_main else marks)
+    )
+    return aside, inside_main or is_main
+
+
+def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    """The texts of a page that may belong to its article, in order.
+
+    Each comes with the elements around it, and whether one of them is made for the main text.
 
     A text goes on until an element starts or ends that isn't part of a line.
     White space is joined, character references are decoded, empty texts are left
     out.  Elements that are never closed end with the element around them.
     """
     stack: list[str] = []
+    states = [(False, False)]
     opened: list[str] = []
     count: Counter[str] = Counter()
     parts: list[str] = []
 
     def leave() -> str:
         stack.pop()
+        states.pop()
         count[opened[-1]] -= 1
         return opened.pop()
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
-        text = " ".join(html.unescape("".join(parts)).split())
+    def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+        aside, inside_main = states[-1]
+        text = "" if aside else " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(stack[:DEPTH]), text
+            yield tuple(stack[:DEPTH]), inside_main, text
 
     for text, tag, closing, attributes in tokens(page or ""):
         if text:
@@ -139,6 +169,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                     opened.append(tag)
                     count[tag] += 1
                     stack.append(_signature(tag, attributes))
+                    states.append(_enter(*states[-1], stack[-1]))
             elif count[tag]:
                 while leave() != tag:
                     pass
@@ -149,31 +180,10 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-def _is_main(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in ("article", "main") or (
-        not MAIN_NAMES.isdisjoint(words) and ASIDE_NAMES.isdisjoint(words)
-    )
-
-
-def is_aside(path: tuple[str, ...]) -> bool:
-    """Whether an element around a text marks it as no part of the article."""
-    inside_main = False
-    for name in path:
-        tag, *words = name.split(".")
-        if tag in ASIDE_TAGS or (tag == "header" and not inside_main):
-            return True
-        if tag not in ("html", "body"):
-            found = ASIDE_NAMES.intersection(words)
-            if found - LAYOUT_NAMES if _is_main(name) else found:
-                return True
-        inside_main = inside_main or _is_main(name)
-    return False
-
-
-# Different pages that a text must stand on to count as template wherever it is.
-# On fewer, articles may just share some words.
+# Different pages, and the share of a host's pages, that a text must stand on to count
+# as template wherever it is.  On fewer, articles may just share some words.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.9
 
 
 def _key(path: tuple[str, ...], text: str) -> int:
@@ -186,24 +196,27 @@ def article(page: str | None, recurring: frozenset[int], template: frozenset[int
     """The texts of a page that belong to its article, in order.
 
     ``recurring`` has the keys of texts that recur on the host's pages, ``template``
-    those that do so on many.  Texts of the template are left out, unless the page
-    has no others.  If it has text in an element made for the main text, that is taken.  Otherwise it is
+    those that do so on nearly all.  Texts of the template are left out if the page's other
+    texts are longer; otherwise they are an article that many pages carry.  If the page has
+    text in an element made for the main text, that is taken.  Otherwise it is
     every text that doesn't recur, and all inside the element that holds most of them.
     """
-    found = [(path, text) for path, text in blocks(page) if not is_aside(path)]
+    found = list(blocks(page))
     if template:
-        found = [(path, text) for path, text in found if _key(path, text) not in template] or found
-    if main := [text for path, text in found if any(map(_is_main, path))]:
+        others = [block for block in found if _key(block[0], block[2]) not in template]
+        if 2 * sum(len(text) for _, _, text in others) > sum(len(text) for _, _, text in found):
+            found = others
+    if main := [text for _, inside_main, text in found if inside_main]:
         return main
-    own = [_key(path, text) not in recurring for path, text in found]
+    own = [_key(path, text) not in recurring for path, _, text in found]
     held: Counter[tuple[str, ...]] = Counter()
-    for (path, text), is_own in zip(found, own, strict=True):
+    for (path, _, text), is_own in zip(found, own, strict=True):
         held[path] += len(text) * is_own
     most = max(held, key=held.__getitem__, default=())
     if not held[most]:
-        return [text for _, text in found]
+        return [text for _, _, text in found]
     return [
-        text for (path, text), is_own in zip(found, own, strict=True) if is_own or (most and path[: len(most)] == most)
+        text for (path, _, text), is_own in zip(found, own, strict=True) if is_own or (most and path[: len(most)] == most)
     ]
 
 
@@ -212,12 +225,12 @@ def recurring_texts(pages: DataFrame) -> DataFrame:
 
     ``recurring`` has the keys of all texts that stand on more than half of the
     host's different pages, and on two at least; ``template`` those of them that stand on
-    ``TEMPLATE_PAGES`` at least.  So each has at most twice as many
+    ``TEMPLATE_PAGES`` and a share of ``TEMPLATE_SHARE`` at least.  So each has at most twice as many
     entries as a page has texts on average, however many pages the host has.
     """
 
     def keys(column: pa.Array) -> pa.Array:
-        found = [{_key(p, t) for p, t in blocks(page.as_py()) if not is_aside(p)} for page in column]
+        found = [{_key(path, text) for path, _, text in blocks(page.as_py())} for page in column]
         return pa.array([sorted(f) for f in found], pa.list_(pa.int64()))
 
     texts = pages.select("host", F.arrow_udf(keys, "array<bigint>")("html").alias("texts"))
@@ -227,7 +240,7 @@ def recurring_texts(pages: DataFrame) -> DataFrame:
     counts = each.groupBy("host", "text").agg(F.count("*").alias("n")).where("n >= 2").checkpoint()
     totals = counts.where("text is null").select("host", F.col("n").alias("pages"))
     common = counts.where("text is not null").join(totals, "host").where("2 * n > pages")
-    template = F.when(F.col("n") >= TEMPLATE_PAGES, F.col("text"))
+    template = F.when((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")), F.col("text"))
     return common.groupBy("host").agg(
         F.collect_list("text").alias("recurring"), F.collect_list(template).alias("template")
     )

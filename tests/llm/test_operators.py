@@ -267,6 +267,26 @@ def test_a_host_is_summed_up_by_few_texts(spark):
     assert {r.text for r in html.main_text(table).collect()} == {f"Story {w}, told at length" for w in words}
 
 
+def test_an_article_on_many_pages_comes_back_whole(spark):
+    # Made up for the test: twenty versions of one press release among thirty pages, or on all of a host.
+    words = "amber birch cedar dune ember fjord grove heath islet jetty knoll ledge marsh north oasis pines quarry ridge shoal tundra".split()
+    release = "<article><h1>New bridge opens</h1><p>The bridge was opened today.<p>Traffic starts in {0}.<p>It took nine years.</article>"
+    pages = [release.format(w) for w in words]
+    others = [f"<article><h1>{w}</h1><p>All about {w} and more of {w}.</article>" for w in words[:10]]
+    rows = [(f"https://a.org/{i}", p) for i, p in enumerate(pages + others)]
+    rows += [(f"https://b.org/{i}", p) for i, p in enumerate(pages)]
+    got = {r.url: r.text for r in html.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for i, w in enumerate(words):
+        expected = f"New bridge opens\n\nThe bridge was opened today.\n\nTraffic starts in {w}.\n\nIt took nine years."
+        assert got[f"https://a.org/{i}"] == got[f"https://b.org/{i}"] == expected
+
+
+def test_a_menu_is_left_out_at_any_depth(spark):
+    page = "<div>" * 100 + "<nav>Home</nav><article><div class=share>Tweet</div><p>Story</article>" + "</div>" * 100
+    table = spark.createDataFrame([("https://a.org/1", page)], "url string, html string")
+    assert html.main_text(table).first().text == "Story"
+
+
 def test_a_notice_inside_every_article_is_template(spark):
     # Made up for the test: nothing but its recurrence tells the notice from the story.
     page = "<article><h1>Head {0}</h1><p>Call now and save<p>Story {0}<p>{1}</article>"
