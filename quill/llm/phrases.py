@@ -39,6 +39,8 @@ COUNTED_WORDS = 1 << 22
 SENT_PHRASES = 100_000
 # Different words that a task remembers before it starts anew.
 KNOWN_WORDS = 500_000
+# Words of the corpus for each part in which the keys of longer phrases are summed up.
+PART_WORDS = 1 << 21
 
 # Groups in which phrases are ranked before each language's best are put together.
 RANK_GROUPS = 64
@@ -162,28 +164,48 @@ def _counts(relation: DataFrame, sizes: Iterable[int]) -> DataFrame:
     )
 
 
-def _frequent_keys(relation: DataFrame, size: int, least: int) -> DataFrame:
-    """The keys of all phrases of a length that occur at least ``least`` times, in any language."""
+def _short(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Keys cut to the number of their part and 32 more bits."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return (part << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+
+
+def _frequent_keys(relation: DataFrame, size: int, least: int, parts: int) -> DataFrame:
+    """The keys of all phrases of a length that occur at least ``least`` times, in any language.
+
+    Tasks send short keys, packed for each part.  Phrases that share one are counted
+    together, so none that is frequent gets lost.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, n = _Hashes(), [], 0
 
         def counted() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "a"])
+            part, first = np.unique(keys >> np.uint64(32), return_index=True)
+            spans = list(zip(first, [*first[1:], len(keys)], strict=True))
+            packed = [[x[a:b].astype(np.uint32).tobytes() for a, b in spans] for x in (keys, times)]
+            columns = [pa.array(part.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packed)]
+            return pa.RecordBatch.from_arrays(columns, ["part", "keys", "times"])
 
         for batch in batches:
             for _, text in _chunks(batch):
                 keys = _keys(_words(text), size, hashes)
-                held.append(keys[keys != 0])
+                held.append(_short(keys[keys != 0], parts))
                 n += len(held[-1])
                 if n >= COUNTED_WORDS:
                     yield counted()
                     held, n = [], 0
         yield counted()
 
-    found = relation.mapInArrow(count, "key long, a long").repartition("key")
-    return found.groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= least).select("key")
+    def summed(key: tuple[pa.Scalar, ...], sent: pa.Table) -> pa.Table:
+        keys, times = (np.frombuffer(b"".join(sent[c].to_pylist()), np.uint32) for c in ("keys", "times"))
+        keys, place = np.unique(keys, return_inverse=True)
+        found = keys[np.bincount(place, times) >= least].astype(np.uint64)
+        return pa.table({"key": pa.array(mix(found | np.uint64(key[0].as_py() << 32)).view(np.int64))})
+
+    sent = relation.mapInArrow(count, "part long, keys binary, times binary")
+    return sent.groupBy("part").applyInArrow(summed, "key long")
 
 
 def _filter(keys: DataFrame) -> Broadcast:
@@ -207,7 +229,14 @@ def _filter(keys: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
 
-def _occurrences(relation: DataFrame, size: int, frequent: Broadcast) -> DataFrame:
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a new table in the shared folder, packed tightly."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.parquet(path)
+
+
+def _occurrences(relation: DataFrame, size: int, frequent: Broadcast, parts: int) -> DataFrame:
     """The relation of all occurrences of phrases that pass the filter, as runs of words.
 
     In a run, any ``size`` neighbours are such a phrase.
@@ -220,17 +249,14 @@ def _occurrences(relation: DataFrame, size: int, frequent: Broadcast) -> DataFra
                 words = _words(text)
                 keys = _keys(words, size, hashes)
                 kept = keys != 0
-                for slots in _slots(keys):
+                for slots in _slots(keys if size == 1 else mix(_short(keys, parts))):
                     kept &= (table[slots >> 3] >> (slots & 7)) & 1 == 1
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], kept, [0]]))).tolist()
                 runs = [b" ".join(words[a : b + size - 1]) for a, b in zip(edges[::2], edges[1::2], strict=True)]
                 columns = [pa.array([lang], pa.string()), pa.array([BREAK.join(runs)], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "text"])
 
-    found = relation.mapInArrow(cut, "lang string, text string")
-    path = run_dir(relation.sparkSession, f"occurrences-{size}")
-    found.write.parquet(path)
-    return relation.sparkSession.read.parquet(path)
+    return _stored(relation.mapInArrow(cut, "lang string, text string"), f"occurrences-{size}")
 
 
 def _part(first: str, length: str) -> Column:
@@ -280,18 +306,19 @@ def collocations(
     each, and other columns are left out.
     """
     relation = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    words = _counts(relation, [1]).checkpoint()
+    words = _stored(_counts(relation, [1]), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    parts = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // PART_WORDS
     found = [words.where(F.col("a") >= least)]
     keys = found[0].select(F.xxhash64("phrase").alias("key"))
     for size in range(2, max_words + 1):
-        relation = _occurrences(relation, size - 1, _filter(keys))
+        relation = _occurrences(relation, size - 1, _filter(keys), parts)
         sizes = [size - 1] * (size > 2) + [size] * (size == max_words)
         if sizes:
             found.append(_counts(relation, sizes).where(F.col("a") >= least))
         if size < max_words:
-            keys = _frequent_keys(relation, size, least)
-    counts = reduce(DataFrame.unionAll, found).checkpoint()
+            keys = _frequent_keys(relation, size, least, parts)
+    counts = _stored(reduce(DataFrame.unionAll, found), "frequent-phrases")
     kept = not_covered(scored(counts), counts, share)
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
