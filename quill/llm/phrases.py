@@ -183,7 +183,7 @@ def _frequent_keys(relation: DataFrame, size: int, least: int, parts: int) -> Da
         def counted() -> pa.RecordBatch:
             keys, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             part, first = np.unique(keys >> np.uint64(32), return_index=True)
-            spans = list(zip(first, [*first[1:], len(keys)], strict=True))
+            spans = list(zip(first, np.append(first, len(keys))[1:], strict=True))
             packed = [[x[a:b].astype(np.uint32).tobytes() for a, b in spans] for x in (keys, times)]
             columns = [pa.array(part.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packed)]
             return pa.RecordBatch.from_arrays(columns, ["part", "keys", "times"])
