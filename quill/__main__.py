@@ -79,6 +79,7 @@ TABLES = {
     "corpus-phrases": text.corpus_phrases,
     "match-texts-to-all-reviewers": matching.match_texts_to_all_reviewers,
     "evaluate-reviewer-matching": matching.evaluate_reviewer_matching,
+    "link-same-writer-accounts": matching.link_same_writer_accounts,
 }
 
 
