@@ -15,7 +15,7 @@ vain: the counts that are reported are made of the phrases themselves.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -67,19 +67,35 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_PIECES).replace(BREAK, b" . ").split()
 
 
+def _joined(hashes: list[np.ndarray]) -> np.ndarray:
+    """Keys of phrases, from the hashes of their first words, second words and so on."""
+    total = hashes[0]
+    for each in hashes[1:]:
+        total = mix(total) + each
+    return np.maximum(total, 1)
+
+
 def _keys(words: list[bytes], size: int, hashes: _Hashes) -> np.ndarray:
     """A key for the ``size`` words from each place on; 0 if a break is among them."""
     each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     n = max(0, len(words) - size + 1)
-    total, whole = each[:n].copy(), each[:n] != 0
-    for i in range(1, size):
-        total = mix(total) + each[i : i + n]
-        whole &= each[i : i + n] != 0
-    return np.where(whole, np.maximum(total, 1), 0)
+    parts = [each[i : i + n] for i in range(size)]
+    return np.where(np.all(parts, axis=0), _joined(parts), 0)
 
 
-def _slots(keys: np.ndarray) -> list[np.ndarray]:
-    return [((keys >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)).astype(np.int64) for shift in (0, 32)]
+def _short(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Keys cut to the number of their part and 32 more bits."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return (part << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+
+
+def _passing(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which keys a filter lets pass."""
+    kept = np.ones(len(keys), bool)
+    for shift in (0, 32):
+        slots = ((keys >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        kept &= (table[slots >> 3] >> (slots & 7)) & 1 == 1
+    return kept
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
@@ -110,8 +126,13 @@ class _Numbers(dict):
         return number
 
 
-def _phrases(words: np.ndarray, size: int, names: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """The different phrases of ``size`` words in numbered words, and how often each occurs."""
+def _phrases(
+    words: np.ndarray, size: int, names: list[bytes], passing: Callable | None = None
+) -> tuple[list[bytes], np.ndarray]:
+    """The different phrases of ``size`` words in numbered words, and how often each occurs.
+
+    ``passing`` tells from the numbers of phrases' words which of them are wanted.
+    """
     n = max(0, len(words) - size + 1)
     at = np.flatnonzero(np.all([words[i : n + i] for i in range(size)], axis=0))
     key, span = words[at], len(names)
@@ -121,22 +142,36 @@ def _phrases(words: np.ndarray, size: int, names: list[bytes]) -> tuple[list[byt
             span = len(key)
         key, span = key * len(names) + words[at + i], span * len(names)
     _, first, times = np.unique(key, return_index=True, return_counts=True)
-    parts = [map(names.__getitem__, words[at[first] + i].tolist()) for i in range(size)]
+    found = [words[at[first] + i] for i in range(size)]
+    if passing is not None:
+        kept = passing(found)
+        found, times = [x[kept] for x in found], times[kept]
+    parts = [map(names.__getitem__, x.tolist()) for x in found]
     return list(map(b" ".join, zip(*parts, strict=True))), times
 
 
-def _counts(relation: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """How often each phrase of some lengths occurs: lang, phrase, n_words, a."""
+def _counts(relation: DataFrame, sizes: Iterable[int], frequent: Broadcast | None = None, parts: int = 1) -> DataFrame:
+    """How often each phrase of some lengths occurs: lang, phrase, n_words, a.
+
+    Of the greatest length, only phrases that pass the filter ``frequent`` are counted.
+    """
     sizes = tuple(sizes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, n = _Numbers(), defaultdict(list), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for lang, parts in held.items():
-                words = np.concatenate(parts)
+            passing = None
+            if frequent is not None:
+                hashes = np.fromiter(map(_Hashes().__getitem__, numbers.names), np.uint64, len(numbers.names))
+
+                def passing(found: list[np.ndarray]) -> np.ndarray:
+                    return _passing(mix(_short(_joined([hashes[x] for x in found]), parts)), frequent.value)
+
+            for lang, texts in held.items():
+                words = np.concatenate(texts)
                 for size in sizes:
-                    phrases, times = _phrases(words, size, numbers.names)
+                    phrases, times = _phrases(words, size, numbers.names, passing if size == max(sizes) else None)
                     for i in range(0, len(phrases), SENT_PHRASES):
                         sent = phrases[i : i + SENT_PHRASES]
                         columns = [
@@ -164,12 +199,6 @@ def _counts(relation: DataFrame, sizes: Iterable[int]) -> DataFrame:
     )
 
 
-def _short(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Keys cut to the number of their part and 32 more bits."""
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    return (part << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
-
-
 def _frequent_keys(relation: DataFrame, size: int, least: int, parts: int) -> DataFrame:
     """The keys of all phrases of a length that occur at least ``least`` times, in any language.
 
@@ -248,9 +277,7 @@ def _occurrences(relation: DataFrame, size: int, frequent: Broadcast, parts: int
             for lang, text in _chunks(batch):
                 words = _words(text)
                 keys = _keys(words, size, hashes)
-                kept = keys != 0
-                for slots in _slots(keys if size == 1 else mix(_short(keys, parts))):
-                    kept &= (table[slots >> 3] >> (slots & 7)) & 1 == 1
+                kept = (keys != 0) & _passing(keys if size == 1 else mix(_short(keys, parts)), table)
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], kept, [0]]))).tolist()
                 runs = [b" ".join(words[a : b + size - 1]) for a, b in zip(edges[::2], edges[1::2], strict=True)]
                 columns = [pa.array([lang], pa.string()), pa.array([BREAK.join(runs)], pa.string())]
@@ -313,11 +340,12 @@ def collocations(
     keys = found[0].select(F.xxhash64("phrase").alias("key"))
     for size in range(2, max_words + 1):
         relation = _occurrences(relation, size - 1, _filter(keys), parts)
-        sizes = [size - 1] * (size > 2) + [size] * (size == max_words)
-        if sizes:
-            found.append(_counts(relation, sizes).where(F.col("a") >= least))
-        if size < max_words:
-            keys = _frequent_keys(relation, size, least, parts)
+        keys = _frequent_keys(relation, size, least, parts)
+        if size == max_words:
+            sizes = range(max(2, size - 1), size + 1)
+            found.append(_counts(relation, sizes, _filter(keys), parts).where(F.col("a") >= least))
+        elif size > 2:
+            found.append(_counts(relation, [size - 1]).where(F.col("a") >= least))
     counts = _stored(reduce(DataFrame.unionAll, found), "frequent-phrases")
     kept = not_covered(scored(counts), counts, share)
 
