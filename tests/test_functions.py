@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from quill.functions.sentences import split_sentences
 from quill.functions.sentiment import extreme_polarity
-from quill.functions.text import normalize_text, tokenize
+from quill.functions.text import NORMALISATION_RULES, normalize_text, tokenize
 from quill.functions.votes import helpful_rate
 
 
@@ -50,6 +53,29 @@ def test_normalize_text(spark, text, want):
     assert df.select(normalize_text(F.col("t"))).first()[0] == want
 
 
+def test_rules_look_for_their_first_character_first():
+    """A look-around at the start would be tried at every place of a text."""
+    assert not [pattern for pattern, _ in NORMALISATION_RULES if pattern.startswith("(?")]
+
+
+def test_normalisation_equals_the_plain_rules(spark):
+    """Invented texts of digits, units and signs, against the same rules in Python."""
+    units = ["st|nd|rd|th", None, "s", "yr|yrs|year|years", "w|wk|wks|week|weeks", "m|month|months", "d|day|days"]
+    units.append("t|ton|tons|lb|pound|pounds|kg|g|gram|grams|oz")
+    plain = [r"\$[0-9]+", *(rf"\b[0-9]+(?:{u})\b" if u else r"\b1[0-9]{3}\b" for u in units), r"\b[0-9][A-z]+", r"\b[0-9]+\b"]
+    rng = random.Random(2)
+    pieces = [*"0123456789 $_.,-é\n", "1999", "12", *"|".join(u for u in units if u).split("|")]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+
+    def normal(text):
+        for pattern, (_, word) in zip(plain, NORMALISATION_RULES, strict=True):
+            text = re.sub(pattern, word, text, flags=re.ASCII)
+        return re.sub(r"\W", " ", text, flags=re.ASCII)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", normalize_text(F.col("t"))).collect()
+    assert [r[1] for r in rows] == [normal(r.t) for r in rows]
+
+
 def test_tokenize_min_length(spark):
     df = spark.createDataFrame([("a bc d_e  fgh 1",)], "t string")
     r = df.select(tokenize(F.col("t"), 1).alias("one"), tokenize(F.col("t"), 2).alias("two")).first()
