@@ -123,3 +123,10 @@ def test_extreme_polarity(spark, values, documented, coded):
     ).first()
     assert r.d == pytest.approx(documented)
     assert r.c == pytest.approx(coded)
+
+
+def test_number_rules_read_numbers_only(spark):
+    df = spark.createDataFrame([("It cost $5, the 2nd ab12 3[4.",)], "t string").select(normalize_text(F.col("t")).alias("n"))
+    assert df.first().n == "it cost moneyplaceholder  the orderplaceholder ab12 othercountsplaceholder4 "
+    # No rule is applied to the lower-cased text itself.
+    assert "regexp_replace(lower(" not in df._jdf.queryExecution().analyzed().toString()
