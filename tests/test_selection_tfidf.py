@@ -116,3 +116,23 @@ def test_split_matches_md5_rule(spark):
     for i in range(300):
         want = "train" if hashlib.md5(f"42:{i}".encode()).hexdigest()[:4] < "b333" else "test"
         assert got[i] == want
+
+
+def test_terms_stay_with_their_review(spark):
+    """Only whole texts are dealt out; neither weighting terms nor gathering them shuffles again."""
+    docs = spark.createDataFrame([(i, f"word other{i % 3} w{i} word") for i in range(20)], "reviewId long, text string")
+    counts = tfidf.ratio_counts(docs, spark.createDataFrame([("a",)], "word string"))
+    frequencies = tfidf.doc_frequencies(counts)
+    vectors = tfidf.sparse_vectors(tfidf.ratio_weights(counts, 20, frequencies=frequencies))
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    stored = tfidf.sparse_vectors(tfidf.ratio_weights(counts, 20))
+    assert sorted(map(str, vectors.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_many_terms_are_joined_without_a_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word other{i % 3} w{i} word") for i in range(20)], "reviewId long, text string")
+    counts = tfidf.ratio_counts(docs, spark.createDataFrame([("a",)], "word string"))
+    few = sorted(tfidf.ratio_weights(counts, 20).collect())
+    monkeypatch.setattr("quill.operators.lookup.BROADCAST_ROWS", 1)
+    assert sorted(tfidf.ratio_weights(counts, 20).collect()) == few
