@@ -21,14 +21,15 @@ def read_sparse_vectors(spark: SparkSession, path: str, key: str = "reviewId") -
     """
     raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    right = F.get(parts, 1)
-    parsed = F.from_json(right, "map<string,double>", {"mode": "FAILFAST"})
-    checked = (
-        F.when(right.isNull(), F.raise_error(F.lit("sparse vector line without a tab")))
-        .when(parsed.isNull(), F.raise_error(F.lit("sparse vector weights are not a JSON object")))
-        .otherwise(parsed)
-    )
-    return raw.select(
+    # A step of its own, so that the check below doesn't parse each line once more.
+    parsed = raw.select(
         F.get(parts, 0).cast("bigint").alias(key),
-        checked.cast("map<string,double>").alias("weights"),
+        F.get(parts, 1).isNull().alias("_short"),
+        F.from_json(F.get(parts, 1), "map<string,double>", {"mode": "FAILFAST"}).alias("_parsed"),
+    )
+    checked = (
+        F.when(F.col("_short"), F.raise_error(F.lit("sparse vector line without a tab")))
+        .when(F.col("_parsed").isNull(), F.raise_error(F.lit("sparse vector weights are not a JSON object")))
+        .otherwise(F.col("_parsed"))
     )
+    return parsed.select(key, checked.cast("map<string,double>").alias("weights"))

@@ -301,3 +301,10 @@ def test_style_drift_is_the_same_with_a_joined_lexicon(spark, sf001, monkeypatch
     embedded = rows()
     monkeypatch.setattr(sentiment, "load_lexicon", lambda *_: None)
     assert embedded and rows() == embedded
+
+
+def test_sparse_vector_lines_are_parsed_once(spark, tmp_path):
+    (tmp_path / "part").write_text('7\t{"tfidf_a":0.5}\n')
+    back = sparse.read_sparse_vectors(spark, str(tmp_path))
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [(r.reviewId, r.weights) for r in back.collect()] == [(7, {"tfidf_a": 0.5})]
