@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from quill.operators import authors, metrics, tfidf, training
+from quill.plans import text
 
 
 def test_top_authors_band_then_limit(spark):
@@ -136,3 +138,19 @@ def test_many_terms_are_joined_without_a_broadcast(spark, monkeypatch):
     few = sorted(tfidf.ratio_weights(counts, 20).collect())
     monkeypatch.setattr("quill.operators.lookup.BROADCAST_ROWS", 1)
     assert sorted(tfidf.ratio_weights(counts, 20).collect()) == few
+
+
+def test_texts_that_cannot_qualify_are_left_out(spark, stops):
+    """In 100 documents a term weighs at most ln(50), about 3.9, times its share of the tokens."""
+    texts = ["rare", "the rare", "rare rare rare word", "rare rare word", "one two three four", "the", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    kept = rows.select(tfidf.text_if_qualifying(F.col("text"), stops, 100, 2.8).alias("t")).where("t is not null")
+    assert [r.t for r in kept.collect()] == ["rare", "the rare", "rare rare rare word"]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 1.5, 4.0])
+def test_qualifying_weights_are_those_of_all_weights(spark, sf0001, threshold):
+    weights = text.tfidf_ratio(spark, sf0001).select("reviewId", tfidf.feature_name(F.col("term")).alias("name"), "weight")
+    want = tfidf.qualifying(weights, threshold)
+    got = text.qualifying_weights(spark, sf0001, threshold)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
