@@ -154,3 +154,13 @@ def test_qualifying_weights_are_those_of_all_weights(spark, sf0001, threshold):
     want = tfidf.qualifying(weights, threshold)
     got = text.qualifying_weights(spark, sf0001, threshold)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_dense_rows_are_those_of_the_stored_table(spark, sf0001, tmp_path):
+    out = str(tmp_path / "dense")
+    found = text.dense_tfidf_table(spark, sf0001, 1.5, out)
+    assert found.inputFiles() and all(out in f for f in found.inputFiles())
+    stored = {r.reviewId: r.asDict() for r in spark.read.parquet(out).collect()}
+    rows = found.collect()
+    assert len(rows) == len(stored) and len(rows[0].features) > 1
+    assert all({"reviewId": r.reviewId, **r.features} == stored[r.reviewId] for r in rows)
