@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quill.functions.sentiment import Lexicon, score_tokens
 from quill.operators import sentiment
 
 # An invented lexicon; scores are exact in binary.
@@ -120,3 +121,12 @@ def test_style_drift_counts_match_selection(spark, sf001):
         .collect()
     )
     assert per_author == {r.reviewerID: r["count"] for r in dated}
+
+
+def test_hits_of_a_sentence_are_found_once(spark):
+    """Naming the hits in several expressions would find them again for each."""
+    lex = Lexicon({"good": (0.5, 0.5, None), "bad": (-1.0, 0.25, None)})
+    rows = spark.createDataFrame([(["good", "and", "bad"],), (["plain"],), ([],)], "tokens array<string>")
+    scored = rows.select(score_tokens(F.col("tokens"), lex).alias("s"))
+    assert [tuple(r.s) for r in scored.collect()] == [(-0.25, 0.375), (0.0, 0.0), (0.0, 0.0)]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("filter(") == 1
