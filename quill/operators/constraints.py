@@ -7,14 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lookup import sent_if_small
 
-def constraint_violations(df: DataFrame, key: str, required: list[str]) -> DataFrame:
-    """Rows breaking the table's constraints, with a reason.
+
+def _judged(df: DataFrame, key: str, required: list[str]) -> DataFrame:
+    """Every row with the constraint that it breaks as ``reason``, or NULL.
 
     ``null_column`` names the first required column that is NULL; every copy
     of a key that occurs more than once is reported as ``duplicate_key``.
     The key count is a grouped count joined back, not a window, so a hot
-    key cannot gather its rows in one task.
+    key cannot gather its rows in one task.  The repeated keys are stored: they are
+    found once, however often the rows are used.
     """
     null_reason = reduce(
         lambda acc, c: acc.when(F.col(c).isNull(), F.lit(f"null_{c}")),
@@ -28,18 +31,21 @@ def constraint_violations(df: DataFrame, key: str, required: list[str]) -> DataF
         .where(F.col("_n") > 1)
         .select(key, F.lit(True).alias("_dup"))
     )
-    tagged = df.join(dup_keys, key, "left")
+    tagged = df.join(sent_if_small(dup_keys.checkpoint()), key, "left")
     reason = F.when(F.col("_dup"), F.lit("duplicate_key")).otherwise(null_reason)
-    return tagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_dup")
+    return tagged.withColumn("reason", reason).drop("_dup")
+
+
+def constraint_violations(df: DataFrame, key: str, required: list[str]) -> DataFrame:
+    """Rows breaking the table's constraints, with a reason."""
+    return _judged(df, key, required).where(F.col("reason").isNotNull())
 
 
 def split_valid(df: DataFrame, key: str, required: list[str]) -> tuple[DataFrame, DataFrame]:
     """(rows that satisfy the constraints, violation report)."""
-    bad = constraint_violations(df, key, required)
-    good = df.join(bad.select(key).distinct(), key, "left_anti").where(
-        reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
-    )
-    return good.select(*df.columns), bad
+    judged = _judged(df, key, required)
+    good = judged.where(F.col("reason").isNull())
+    return good.select(*df.columns), judged.where(F.col("reason").isNotNull())
 
 
 def constraint_report(df: DataFrame, key: str, required: list[str]) -> DataFrame:

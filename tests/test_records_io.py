@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quill.operators import feed, numbering, records, sketches
+from quill.operators import constraints, feed, numbering, records, sketches
 from quill.plans import features, reviews, text
 from quill.schemas import NUMBERED_REVIEW, REVIEW_FEATURES
 from quill.sources import csv, jsonl, sparse
@@ -308,3 +308,17 @@ def test_sparse_vector_lines_are_parsed_once(spark, tmp_path):
     back = sparse.read_sparse_vectors(spark, str(tmp_path))
     assert back._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     assert [(r.reviewId, r.weights) for r in back.collect()] == [(7, {"tfidf_a": 0.5})]
+
+
+def test_loaded_rows_are_read_once(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = [(1, "a"), (2, "b"), (2, "c"), (3, None), (None, "d"), (None, "e"), (4, "f")]
+    spark.createDataFrame(rows, "id int, name string").write.json(path)
+    good, bad = constraints.split_valid(jsonl.read_jsonl(spark, path, "id int, name string"), "id", ["id", "name"])
+    assert sorted(map(tuple, good.collect())) == [(1, "a"), (4, "f")]
+    assert sorted((r.name, r.reason) for r in bad.where("name is not null").collect()) == [
+        ("b", "duplicate_key"), ("c", "duplicate_key"), ("d", "null_id"), ("e", "null_id")
+    ]
+    assert bad.where("name is null").first().reason == "null_name"
+    for df in (good, bad):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count(" json") == 1
