@@ -44,20 +44,26 @@ def _root_path(root: str) -> str:
 # Files older than this, relative to the newest file seen, would be skipped
 # by the file source; late deliveries must not be, so the window is wide.
 MAX_FILE_AGE = "36500d"
-FILES_PER_BATCH = 64
+# A micro-batch takes files up to this size together.  Every batch has a fixed cost, so
+# many small files shouldn't make many batches.
+BYTES_PER_BATCH = 1 << 30
 
 
 def feed_line_stream(
     spark: SparkSession,
     root: str,
     pattern: str = "feed/*/*.jsonl",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of (file_name, line_no, file_time, line) from arriving files."""
+    """A stream of (file_name, line_no, file_time, line) from arriving files.
+
+    A micro-batch takes up to ``files_per_batch`` files or, by default, ``BYTES_PER_BATCH``.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(f"{root.rstrip('/')}/{pattern}")
         .select(
@@ -120,7 +126,7 @@ def start_feed_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     writer = lines.writeStream.foreachBatch(_batch_writer(reviews_path, quarantine_path)).option(
@@ -157,7 +163,7 @@ def start_author_counts(
     changes_path: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     good = feed.classify_feed_lines(lines).where(F.col("reason").isNull())
@@ -227,7 +233,7 @@ def start_review_features(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     lines = feed_line_stream(spark, root, files_per_batch=files_per_batch)
     writer = (
