@@ -71,6 +71,11 @@ def assemble(rows: DataFrame, tfidf_rows: DataFrame | None) -> DataFrame:
     return joined.withColumn("features", array_to_vector(F.concat(base, F.col("_tfidf")))).drop("_tfidf")
 
 
+def assembled(rows: DataFrame, long_stops: DataFrame, vocab: Vocabulary | None) -> DataFrame:
+    """``rows`` with their ``features`` vector, with TF-IDF values if there is a vocabulary."""
+    return assemble(rows, tfidf_values(rows, long_stops, vocab) if vocab else None)
+
+
 @dataclass
 class AuthorModel:
     pipeline: PipelineModel | None  # None if there was no author to learn
@@ -81,10 +86,13 @@ class AuthorModel:
         """Rows need reviewid, the ten predictors and normalised ``text``;
         adds ``prediction`` (an author of the training labels).  A model
         without authors predicts no row."""
+        return self.predict_assembled(assembled(rows, long_stops, self.vocabulary))
+
+    def predict_assembled(self, rows: DataFrame) -> DataFrame:
+        """The same for rows that already have their ``features`` vector."""
         if self.pipeline is None:
-            return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("string"))
-        tf = tfidf_values(rows, long_stops, self.vocabulary) if self.vocabulary else None
-        scored = self.pipeline.transform(assemble(rows, tf))
+            return rows.drop("features").where(F.lit(False)).withColumn("prediction", F.lit(None).cast("string"))
+        scored = self.pipeline.transform(rows)
         return scored.drop("features", "rawPrediction", "probability", "prediction_index").withColumnRenamed(
             "prediction_label", "prediction"
         )
@@ -113,6 +121,45 @@ class AuthorModel:
         return cls(pipeline, meta["labels"], vocab)
 
 
+@dataclass
+class TrainingSet:
+    """Rows made ready for the learner; models with different settings can share them."""
+
+    rows: DataFrame | None  # features, label_index; None if there was no author to learn
+    labels: list[str]
+    vocabulary: Vocabulary | None
+
+    def fit(self, reg_param: float = 0.01, max_iter: int = 100) -> AuthorModel:
+        if self.rows is None:
+            return AuthorModel(None, [], None)
+        lr = LogisticRegression(
+            featuresCol="features",
+            labelCol="label_index",
+            predictionCol="prediction_index",
+            family="multinomial",
+            regParam=reg_param,
+            maxIter=max_iter,
+        )
+        to_label = IndexToString(inputCol="prediction_index", outputCol="prediction_label", labels=self.labels)
+        return AuthorModel(PipelineModel(stages=[lr.fit(self.rows), to_label]), self.labels, self.vocabulary)
+
+
+def training_set(
+    rows: DataFrame, long_stops: DataFrame, use_tfidf: bool = True, max_features: int = settings.MAX_FEATURES
+) -> TrainingSet:
+    """Labelled rows (reviewid, label, predictors, text) for the learner.  The
+    vocabulary and IDF are fitted on these rows only."""
+    # One label for each author.
+    labels = [r.label for r in rows.select("label").distinct().orderBy("label").collect()]
+    if not labels:
+        return TrainingSet(None, [], None)
+    vocab = fit_vocabulary(rows, long_stops, max_features) if use_tfidf else None
+    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
+    # The learner reads its rows many times.
+    indexed = indexer.transform(assembled(rows, long_stops, vocab)).select("features", "label_index").checkpoint()
+    return TrainingSet(indexed, labels, vocab)
+
+
 def train(
     rows: DataFrame,
     long_stops: DataFrame,
@@ -121,25 +168,5 @@ def train(
     max_iter: int = 100,
     max_features: int = settings.MAX_FEATURES,
 ) -> AuthorModel:
-    """Fit on labelled rows (reviewid, label, predictors, text).  The
-    vocabulary and IDF are fitted on these rows only."""
-    # One label for each author.
-    labels = [r.label for r in rows.select("label").distinct().orderBy("label").collect()]
-    if not labels:
-        return AuthorModel(None, [], None)
-    vocab = fit_vocabulary(rows, long_stops, max_features) if use_tfidf else None
-    tf = tfidf_values(rows, long_stops, vocab) if vocab else None
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
-    # The learner reads its rows many times.
-    indexed = indexer.transform(assemble(rows, tf)).select("features", "label_index").checkpoint()
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label_index",
-        predictionCol="prediction_index",
-        family="multinomial",
-        regParam=reg_param,
-        maxIter=max_iter,
-    )
-    lr_model = lr.fit(indexed)
-    to_label = IndexToString(inputCol="prediction_index", outputCol="prediction_label", labels=labels)
-    return AuthorModel(PipelineModel(stages=[lr_model, to_label]), labels, vocab)
+    """Fit one model on labelled rows."""
+    return training_set(rows, long_stops, use_tfidf, max_features).fit(reg_param, max_iter)
