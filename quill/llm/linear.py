@@ -9,8 +9,13 @@ by ``bits`` whatever the data.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
+# The features of one row, and their values.
+Row = tuple[np.ndarray, np.ndarray]
+
 
 class Rows:
     """Sparse rows: row ``i`` has features ``index[bounds[i]:bounds[i+1]]``."""
@@ -21,6 +26,10 @@ class Rows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __iter__(self) -> Iterator[Row]:
+        for start, end in zip(self.bounds[:-1], self.bounds[1:], strict=True):
+            yield self.index[start:end], self.value[start:end]
+
 
 def hashed_rows(docs: np.ndarray, hashes: np.ndarray, n_docs: int, bits: int) -> Rows:
     """Rows of distinct hashed features, valued by damped frequency, unit length.
@@ -49,7 +58,7 @@ def scores(rows: Rows, weights: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows: Rows,
+    rows: Iterable[Row],
     labels: np.ndarray,
     bits: int,
     passes: int = 3,
@@ -58,7 +67,10 @@ def fit(
     l1: float = 0.02,
     l2: float = 0.0,
 ) -> np.ndarray:
-    """Weights after ``passes`` over the rows in their order."""
+    """Weights after ``passes`` over the rows in their order.
+
+    One row is looked at at a time, so ``rows`` needn't hold them all in one array.
+    """
     size = (1 << bits) + 1
     z, n = np.zeros(size), np.zeros(size)
 
@@ -68,23 +80,14 @@ def fit(
         )
 
     for _ in range(passes):
-        for i in range(len(rows)):
-            span = slice(rows.bounds[i], rows.bounds[i + 1])
-            index = np.append(rows.index[span], size - 1)
-            value = np.append(rows.value[span], 1.0)
+        for (features, values), label in zip(rows, labels, strict=True):
+            index = np.append(features, size - 1)
+            value = np.append(values, 1.0)
             zs, ns = z[index], n[index]
             w = weight(zs, ns)
             p = 1.0 / (1.0 + np.exp(-min(max(float(w @ value), -35.0), 35.0)))
-            gradient = (p - labels[i]) * value
+            gradient = (p - label) * value
             squared = gradient * gradient
             z[index] = zs + gradient - (np.sqrt(ns + squared) - np.sqrt(ns)) / alpha * w
             n[index] = ns + squared
     return weight(z, n).astype(np.float32)
-
-
-def take(rows: Rows, which: np.ndarray) -> Rows:
-    """The given rows, in the given order."""
-    sizes = np.diff(rows.bounds)[which]
-    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    at = np.arange(bounds[-1]) + np.repeat(rows.bounds[which] - bounds[:-1], sizes)
-    return Rows(bounds, rows.index[at], rows.value[at])

@@ -46,9 +46,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> np.
     )
 
     def fit(table: pa.Table) -> pa.Table:
-        rows, order = training.read_rows(table)
-        target = table["target"].to_numpy()[order]
-        weights = linear.fit(rows, target, BITS, passes=4, alpha=2.0)
+        rows = training.Sample(table, BITS)
+        weights = linear.fit(rows, rows.target("target"), BITS, passes=4, alpha=2.0)
         return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
 
     one = sample.withColumn("fit", F.lit(0)).groupBy("fit")

@@ -84,15 +84,14 @@ def _fold_fit(name: str, earlier: np.ndarray | None) -> Callable:
 
     def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         left_out = key[0].as_py()
-        rows, order = training.read_rows(table)
-        target = table[name].to_numpy()[order]
-        rows = _linked(rows, np.zeros((len(rows), 0)) if earlier is None else earlier)
+        rows = training.Sample(table, BITS, earlier)
+        target = rows.target(name)
         fold = np.arange(len(rows)) % FOLDS
         used, own = np.flatnonzero(fold != left_out), np.flatnonzero(fold == left_out)
-        model = linear.fit(linear.take(rows, used), target[used], BITS, passes=5, alpha=4.0)
+        model = linear.fit(rows.take(used), target[used], BITS, passes=5, alpha=4.0)
         found = {
             "weights": model if left_out == FOLDS else model[:0],
-            "scores": linear.scores(linear.take(rows, own), model),
+            "scores": rows.take(own).scores(model),
             "targets": target[own].astype(np.int8),
         }
         columns = {k: pa.array([v.tobytes()], pa.binary()) for k, v in found.items()}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import copy
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,6 @@ from . import linear, words
 Features = Callable[[words.Texts], tuple[np.ndarray, np.ndarray]]
 
 
-def text_rows(column: pa.Array, features: Features, bits: int) -> linear.Rows:
-    """The sparse rows of a whole text column."""
-    bounds, index, value, used = [np.zeros(1, np.int64)], [], [], 0
-    for part in words.texts(column):
-        docs, hashes = features(part)
-        rows = linear.hashed_rows(docs, hashes, len(part), bits)
-        bounds.append(rows.bounds[1:] + used)
-        used += len(rows.index)
-        index.append(rows.index)
-        value.append(rows.value)
-    if not index:
-        return linear.Rows(bounds[0], np.zeros(0, np.int64), np.zeros(0, np.float32))
-    return linear.Rows(np.concatenate(bounds), np.concatenate(index), np.concatenate(value))
-
-
 def scored(column: pa.Array, features: Features, bits: int, weights: np.ndarray) -> np.ndarray:
     """One model's score of every text, a bounded chunk of text at a time."""
     found = [np.zeros(0)]
@@ -62,16 +48,13 @@ def labelled_sample(
     chosen = chosen.withColumn("_order", F.xxhash64("doc_id")).orderBy("_order", "doc_id").limit(limit)
 
     def encode(column: pa.Array) -> pa.Array:
-        rows = text_rows(column, features, bits)
+        index, value = [], []
+        for part in words.texts(column):
+            for found, values in linear.hashed_rows(*features(part), len(part), bits):
+                index.append(found.astype(np.uint32).tobytes())
+                value.append(values.tobytes())
         return pa.StructArray.from_arrays(
-            [
-                pa.array(
-                    [a[rows.bounds[i] : rows.bounds[i + 1]].tobytes() for i in range(len(rows))],
-                    pa.binary(),
-                )
-                for a in (rows.index.astype(np.uint32), rows.value)
-            ],
-            ["index", "value"],
+            [pa.array(index, pa.binary()), pa.array(value, pa.binary())], ["index", "value"]
         )
 
     encoded = F.arrow_udf(encode, "struct<index: binary, value: binary>")
@@ -83,19 +66,46 @@ def labelled_sample(
     )
 
 
-def read_rows(table: pa.Table) -> tuple[linear.Rows, np.ndarray]:
-    """The sparse rows of a sample in its fixed order, and that order."""
-    keys = [(n, "ascending") for n in ("_order", "doc_id", "index")]
-    order = pa.compute.sort_indices(table, sort_keys=keys)
-    table = table.take(order)
-    parts = {
-        name: [np.frombuffer(x or b"", kind) for x in table[name].to_pylist()]
-        for name, kind in (("index", np.uint32), ("value", np.float32))
-    }
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in parts["index"]])]).astype(np.int64)
-    if not len(table):
-        return linear.Rows(bounds, np.zeros(0, np.int64), np.zeros(0, np.float32)), order.to_numpy()
-    rows = linear.Rows(
-        bounds, np.concatenate(parts["index"]).astype(np.int64), np.concatenate(parts["value"])
-    )
-    return rows, order.to_numpy()
+class Sample:
+    """The sparse rows of a labelled sample, in an order that doesn't depend on the table's.
+
+    Rows are read where they lie in the table, because a copy of the whole sample would
+    take more memory than fitting a model does.  ``earlier`` has a line of further values
+    for each row, which belong to the features just below ``1 << bits``.
+    """
+
+    def __init__(self, table: pa.Table, bits: int, earlier: np.ndarray | None = None) -> None:
+        keys = [(n, "ascending") for n in ("_order", "doc_id", "index")]
+        self.table, self.bits = table, bits
+        self.order = pa.compute.sort_indices(table, sort_keys=keys).to_numpy()
+        self.earlier = np.zeros((len(table), 0)) if earlier is None else earlier
+
+    def __len__(self) -> int:
+        return len(self.order)
+
+    def __iter__(self) -> Iterator[linear.Row]:
+        index, value = self.table["index"], self.table["value"]
+        k = self.earlier.shape[1]
+        added = np.arange((1 << self.bits) - k, 1 << self.bits, dtype=np.uint32)
+        for i, more in zip(self.order.tolist(), self.earlier.astype(np.float32), strict=True):
+            found = np.frombuffer(index[i].as_buffer(), np.uint32)
+            values = np.frombuffer(value[i].as_buffer(), np.float32)
+            yield (np.append(found, added), np.append(values, more)) if k else (found, values)
+
+    def target(self, name: str) -> np.ndarray:
+        """A 0/1 target of every row."""
+        return self.table[name].to_numpy()[self.order]
+
+    def take(self, which: np.ndarray) -> Sample:
+        """The given rows, in the given order."""
+        taken = copy.copy(self)
+        taken.order, taken.earlier = self.order[which], self.earlier[which]
+        return taken
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """One model's score of every row."""
+        found = np.zeros(len(self))
+        for i, (index, value) in enumerate(self):
+            row = linear.Rows(np.array([0, len(index)]), index, value)
+            found[i] = linear.scores(row, weights)[0]
+        return found

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 # Documents are taken together up to about this many bytes; a longer document
-# is taken alone, whole.
-CHUNK_BYTES = 1 << 20
+# is taken alone, whole.  Hashing holds several 8-byte numbers for each byte.
+CHUNK_BYTES = 1 << 18
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)

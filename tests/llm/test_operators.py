@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -343,3 +345,24 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     assert hits[0, True] < 0.03 * hits[0, False]
     blank = toxicity.train(docs, labels.limit(0), jobs.TOXICITY_CATEGORIES)
     assert docs.where(toxicity.is_toxic(toxicity.categories("text", blank, docs), blank, "toxic")).count() == 0
+
+
+def test_fitting_a_category_takes_less_memory_than_its_sample(monkeypatch):
+    monkeypatch.setattr(toxicity, "BITS", 12)
+    made = np.random.default_rng(5)
+    index = [np.sort(made.choice(4000, 3000, replace=False)).astype(np.uint32) for _ in range(300)]
+    value = [np.full(3000, 0.02, np.float32)] * 300
+    sample = pa.table({
+        "doc_id": range(300), "_order": made.permutation(300), "toxic": [int(1 in i) for i in index],
+        "index": [i.tobytes() for i in index], "value": [v.tobytes() for v in value],
+    })
+    earlier = made.random((300, 1))
+    found = []
+    for table in (sample, pa.concat_tables([sample[100:], sample[:100]])):
+        tracemalloc.start()
+        found.append(toxicity._fold_fit("toxic", earlier)((pa.scalar(0),), table))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < sample.nbytes / 4
+    assert found[0].equals(found[1])
+    assert len(found[0]["scores"][0].as_py()) == 8 * 100
